@@ -1,0 +1,20 @@
+"""Size-checked broadcast of lookup tables.
+
+A lookup side is broadcast only after its row count is measured below a
+limit; above it the join is left to the planner (sort-merge, or AQE's own
+runtime broadcast when the shuffled side turns out small).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows up to which a lookup side is broadcast to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``limit`` rows, else ``df`` unchanged."""
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df
