@@ -7,6 +7,8 @@ No function here reads or writes storage.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +16,14 @@ from ..operators.clean import clean_text, decimal_from_text, lower_clean, stage_
 from ..operators.dimensional import date_dimension, date_key, date_span, first_per_key, key_or_unknown
 from ..operators.translate import enum_translations
 from ..operators.versions import latest_per_key
-from ..sources.bronze import accepted_calls, parse_call_lines
+from ..operators.lookup import small_side
+from ..sources.bronze import ACCEPTED_COLUMNS, accepted_calls, parse_call_lines
 
 CONTRACT_VERSION = ("updated_at", "process_date")
 CUSTOMER_VERSION = ("updated_at", "process_date")
 PAYMENT_VERSION = ("process_date",)
 
-# Products the contract system sells, as its code table spells them.
+# Product codes a contract may carry, as the contract system's code table spells them.
 PRODUCT_CODES = ("LEASE", "LOAN", "BALLOON", "RENTING", "FLEET", "OPLEASE", "HIRE", "SUBS")
 
 
@@ -100,23 +103,40 @@ def mas_contracts(
     strings: DataFrame,
     languages: DataFrame,
 ) -> DataFrame:
-    """Current contract widened with its customer, product label and English status label.
+    """Current contract widened with its customer, product label and English status label."""
+    return master_from_staged(stg_contracts(contracts), stg_customers(customers), code_labels, enums, strings, languages)
+
+
+def master_from_staged(
+    staged_contracts: DataFrame,
+    staged_customers: DataFrame,
+    code_labels: DataFrame,
+    enums: DataFrame,
+    strings: DataFrame,
+    languages: DataFrame,
+) -> DataFrame:
+    """The contract master from the staged contracts and customers.
 
     A status code with several English labels gives one row per label; rows
-    are never dropped (all lookups are left joins).
+    are never dropped (all lookups are left joins).  The product and status
+    label tables hold one row per code of the fixed code tables and are
+    broadcast after a size check; the customer side is joined by key, so
+    the planner shuffles or broadcasts it by its measured size.
     """
-    c = current_contracts(stg_contracts(contracts))
-    cust = current_customers(stg_customers(customers)).select(
+    c = current_contracts(staged_contracts)
+    cust = current_customers(staged_customers).select(
         F.col("customer_id").alias("_cid"), F.col("full_name").alias("customer_name"), F.col("segment").alias("customer_segment")
     )
-    prod = product_labels(code_labels)
-    status = enum_translations(enums, strings, languages, 4).select(
-        F.col("sysenumeration_id").alias("_sid"), F.col("description_ml").alias("status_label")
+    prod = small_side(product_labels(code_labels))
+    status = small_side(
+        enum_translations(enums, strings, languages, 4).select(
+            F.col("sysenumeration_id").alias("_sid"), F.col("description_ml").alias("status_label")
+        )
     )
     j = (
         c.join(cust, c["customer_id"] == cust["_cid"], "left")
         .join(prod, c["product_code"] == prod["code"], "left")
-        .join(F.broadcast(status), c["status_enum"] == status["_sid"], "left")
+        .join(status, c["status_enum"] == status["_sid"], "left")
     )
     return j.select(
         "contract_id",
@@ -145,13 +165,18 @@ def dim_date(spark: SparkSession, payments: DataFrame) -> DataFrame:
     """Every day from the earliest to the latest payment due date."""
     lo, hi = date_span(payments, "due_date")
     if lo is None:
-        return date_dimension(spark, hi or __import__("datetime").date(1970, 1, 1), __import__("datetime").date(1969, 12, 31))
+        return date_dimension(spark, dt.date(1970, 1, 2), dt.date(1970, 1, 1))
     return date_dimension(spark, lo, hi)
 
 
 def fact_payment(payments: DataFrame, contracts: DataFrame, customers: DataFrame, enums: DataFrame) -> DataFrame:
     """Current version of each payment with contract, customer and method keys (-1 unknown)."""
-    p = current_payments(stg_payments(payments))
+    return fact_from_staged(stg_payments(payments), contracts, customers, enums)
+
+
+def fact_from_staged(staged: DataFrame, contracts: DataFrame, customers: DataFrame, enums: DataFrame) -> DataFrame:
+    """The payment fact from staged payment records and the landed key tables."""
+    p = current_payments(staged)
     p = key_or_unknown(p, "contract_id", contracts.select("contract_id"), "contract_key")
     p = key_or_unknown(p, "customer_id", customers.select("customer_id"), "customer_key")
     p = key_or_unknown(p, "method_enum", enums.select("sysenumeration_id"), "method_key")
@@ -174,11 +199,19 @@ def stg_calls(call_lines: DataFrame) -> DataFrame:
     return accepted_calls(parse_call_lines(call_lines))
 
 
+CALL_COLUMNS = ACCEPTED_COLUMNS
+
+
 def fact_call(call_lines: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per call id (its first landed occurrence) with date and customer keys."""
-    calls = first_per_key(stg_calls(call_lines), ["call_id"], ["file_name", "line_no"])
-    calls = key_or_unknown(calls, "customer_ref", customers.select("customer_id"), "customer_key")
-    return calls.select(
+    return fact_call_from_staged(stg_calls(call_lines), customers)
+
+
+def fact_call_from_staged(calls: DataFrame, customers: DataFrame) -> DataFrame:
+    """The call fact from the accepted call records."""
+    first = first_per_key(calls, ["call_id"], ["file_name", "line_no"])
+    keyed = key_or_unknown(first, "customer_ref", customers.select("customer_id"), "customer_key")
+    return keyed.select(
         "call_id",
         date_key("started_at").alias("call_date_key"),
         "started_at",

@@ -1,0 +1,52 @@
+"""Comparing a Spark result with plain SQL run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import glob
+import os
+from collections import Counter
+
+import duckdb
+
+
+def connect(folder: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with one view per Parquet table of ``folder``."""
+    con = duckdb.connect()
+    con.execute("set TimeZone = 'UTC'")
+    for path in sorted(glob.glob(os.path.join(folder, "*.parquet"))):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"create view {name} as select * from read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return round(v, 6)
+    if isinstance(v, decimal.Decimal):
+        return v.normalize() if v == v.to_integral() else v.quantize(decimal.Decimal("0.000001")).normalize()
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def rows_of_spark(df) -> Counter:
+    return Counter(tuple(_norm(v) for v in r) for r in df.collect())
+
+
+def rows_of_sql(con, sql: str) -> Counter:
+    return Counter(tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall())
+
+
+def assert_same_rows(df, con, sql: str) -> None:
+    """The Spark result and the SQL result hold the same rows, counting repeats."""
+    got, want = rows_of_spark(df), rows_of_sql(con, sql)
+    if got != want:
+        extra = list((got - want).items())[:5]
+        missing = list((want - got).items())[:5]
+        raise AssertionError(
+            f"{sum(got.values())} rows vs {sum(want.values())} expected; extra {extra}; missing {missing}"
+        )
