@@ -68,7 +68,7 @@ def append_batch(delta: DataFrame, path: str, batch: str) -> DataFrame:
         .partitionBy(BATCH)
         .parquet(path)
     )
-    return delta.sparkSession.read.parquet(path).select(*delta.columns)
+    return delta.sparkSession.read.schema(delta.schema).parquet(path).select(*delta.columns)
 
 
 def load_above_mark(src: DataFrame, path: str, column: str, *, first_run: bool = False) -> DataFrame:
@@ -82,7 +82,7 @@ def load_above_mark(src: DataFrame, path: str, column: str, *, first_run: bool =
     spark = src.sparkSession
     if first_run:
         return append_batch(src, path, "first")
-    stored = spark.read.parquet(path).select(*src.columns)
+    stored = spark.read.schema(src.schema).parquet(path).select(*src.columns)
     mark = high_water_mark(stored, column)
     return append_batch(delta_by_id(src, stored, column), path, f"above_{mark}")
 

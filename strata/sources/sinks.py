@@ -17,7 +17,7 @@ def write_table(df: DataFrame, path: str, *, partition_by: Sequence[str] = (), m
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def append_rows(df: DataFrame, path: str) -> DataFrame:
@@ -37,7 +37,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
         .partitionBy(*partition_by)
         .parquet(path)
     )
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def register_view(df: DataFrame, name: str) -> DataFrame:
