@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators import corpus as c
 from ..operators import lineage as g
+from ..functions.custom import PRESERVED_FUNCTIONS, register_functions
 from ..sources.sinks import write_table
 from ..sources.tables import read_table
 from ..sources.workspace import run_folder
@@ -301,3 +302,36 @@ def migration_readiness(spark: SparkSession, root: str, target: str | None = Non
         *pe, F.col("files").cast("long"), *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in names]
     ).withColumn("ready", F.expr(" AND ".join(f"{n} = 0" for n in names)))
     return write_table(out, os.path.join(target, "validation_report"))
+
+
+def preserved_function(spark: SparkSession, root: str) -> DataFrame:
+    """Register the preserved functions and report where the ETL SQL calls them.
+
+    One row per function the registry marks ``preserve``: its calls and
+    files in the corpus, the signature it is registered with, and whether a
+    SQL model can call it (NULL signature and false when no definition is
+    known).  The call counts come from the function census of the corpus.
+    """
+    names = register_functions(spark)
+    defined = spark.createDataFrame(
+        [(f.name, f"{f.name}({f.params}) RETURNS {f.returns}") for f in PRESERVED_FUNCTIONS],
+        "function string, signature string",
+    )
+    reg = _registry(spark, root)
+    preserved = reg.filter((F.col("kind") == "function") & (F.col("value") == "preserve")).select(F.col("name").alias("function"))
+    census = c.function_census(c.function_calls(_steps(spark, root)), reg).select("function", "calls", "files")
+    callable_ = spark.sql(
+        "SELECT " + ", ".join(f"{n}(NULL, NULL) IS NULL AS `{n}`" for n in names)
+    ).select(F.explode(F.map_from_arrays(F.array(*[F.lit(n) for n in names]), F.array(*[F.col(f"`{n}`") for n in names]))).alias("function", "callable"))
+    return (
+        preserved.join(census, "function", "left")
+        .join(defined, "function", "left")
+        .join(callable_, "function", "left")
+        .select(
+            "function",
+            F.coalesce("calls", F.lit(0)).cast("long").alias("calls"),
+            F.coalesce("files", F.lit(0)).cast("long").alias("files"),
+            "signature",
+            F.coalesce("callable", F.lit(False)).alias("callable"),
+        )
+    )
