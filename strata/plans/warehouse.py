@@ -430,3 +430,22 @@ select cast(f.due_date_key // 10000 as integer) due_year,
 from f left join l on f.contract_key = l.contract_id
 group by all
 """
+
+WAREHOUSE_TESTS_SQL = f"""
+with f as ({FACT_PAYMENT_SQL}), d as ({DIM_CUSTOMER_SQL}), m as ({MASTER_CONTRACTS_SQL}),
+     sp as ({STAGE_PAYMENTS_SQL}), sc as ({STAGE_CONTRACTS_SQL}),
+     t as (
+  select 'not_null' test, 'fact_payment' model, 'payment_id' column_name, count(*) filter (where payment_id is null) failures from f
+  union all select 'unique', 'fact_payment', 'payment_id',
+    (select count(*) from (select payment_id from f where payment_id is not null group by 1 having count(*) > 1))
+  union all select 'unique', 'dim_customer', 'customer_id',
+    (select count(*) from (select customer_id from d where customer_id is not null group by 1 having count(*) > 1))
+  union all select 'not_null', 'mas_contracts', 'customer_id', (select count(*) from m where customer_id is null)
+  union all select 'accepted_values', 'mas_contracts', 'product_code',
+    (select count(*) from m where product_code is not null
+       and product_code not in ('LEASE', 'LOAN', 'BALLOON', 'RENTING', 'FLEET', 'OPLEASE', 'HIRE', 'SUBS'))
+  union all select 'relationships', 'stg_payments', 'contract_id',
+    (select count(*) from sp where contract_id is not null and contract_id not in (select contract_id from sc))
+  union all select 'not_null', 'mas_contracts', 'status_label', (select count(*) from m where status_label is null))
+select test, model, column_name, failures, case when failures = 0 then 'pass' else 'fail' end status from t
+"""

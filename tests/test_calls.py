@@ -100,3 +100,23 @@ def test_quoted_field_keeps_separator(spark, scratch):
     assert got[5].duration_sec is None and got[5].customer_ref is None and got[5].direction == "Int "
     rejects = {r.line_no for r in spark.read.parquet(scratch + "/out/call_rejects").collect()}
     assert rejects == {4, 6, 7}
+
+
+def test_call_fact_and_traffic_match_plain_reading(spark, sf):
+    lines = pd.read_parquet(os.path.join(sf, "call_log_lines.parquet"))
+    customers = set(pd.read_parquet(os.path.join(sf, "customer_extracts.parquet"))["customer_id"])
+    acc, _ = expected(lines)
+    first = {}
+    for a in sorted(acc, key=lambda r: (r[2], r[0], r[1])):
+        first.setdefault(a[2], a)
+    fact = set()
+    for fn, ln, cid, started, dur, direction, ext, queue, caller, cust in first.values():
+        key = int(started.strftime("%Y%m%d"))
+        fact.add((cid, key, started, dur, direction.strip(" ").upper(), ext, queue, cust if cust in customers else -1))
+    assert set(rows_of_spark(w.fact_call(spark, sf))) == fact
+    traffic = {}
+    for cid, key, started, dur, direction, ext, queue, ckey in fact:
+        c, i, k, t = traffic.get((key, queue), (0, 0, 0, 0))
+        traffic[(key, queue)] = (c + 1, i + (direction == "IN"), k + (ckey != -1), t + (dur or 0))
+    want = {(k, q) + v for (k, q), v in traffic.items()}
+    assert set(rows_of_spark(w.calls_by_queue_day(spark, sf))) == want

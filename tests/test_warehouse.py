@@ -21,6 +21,7 @@ CASES = [
     (w.check_accepted_status, w.CHECK_ACCEPTED_STATUS_SQL),
     (w.check_orphan_payments, w.CHECK_ORPHAN_PAYMENTS_SQL),
     (w.payments_by_product_year, w.PAYMENTS_BY_PRODUCT_YEAR_SQL),
+    (w.warehouse_tests, w.WAREHOUSE_TESTS_SQL),
 ]
 
 
@@ -29,7 +30,7 @@ def test_matches_sql(spark, sf, job, sql):
     assert_same_rows(job(spark, sf), connect(sf), sql)
 
 
-TIED = (w.master_contracts, w.dim_customer, w.fact_payment, w.payments_by_product_year)
+TIED = (w.master_contracts, w.dim_customer, w.fact_payment, w.payments_by_product_year, w.warehouse_tests)
 ODD_CASES = [c for c in CASES if c[0] not in TIED]
 
 
@@ -44,3 +45,21 @@ def test_tied_differing_versions_fail(spark, odd, job):
     # on the same version time; choosing either would be arbitrary.
     with pytest.raises(Exception, match="tied on"):
         job(spark, odd).collect()
+
+
+def test_warehouse_run_reports_each_model_once(spark, sf, scratch):
+    report = {r.model: r for r in w.warehouse_run(spark, sf, target=scratch).collect()}
+    assert set(report) == set(w.MODEL_INPUTS)
+    assert report["stg_payments"].materialization == "view"
+    assert report["mas_contracts"].materialization == "table"
+    assert report["fact_payment"].materialization == "incremental"
+    assert report["fact_payment"].row_count == w.fact_payment(spark, sf).count()
+    assert report["stg_calls"].row_count == w.land_call_logs(spark, sf).count()
+
+
+def test_dependency_order_follows_inputs_and_rejects_cycles():
+    order = w.dependency_order(w.MODEL_INPUTS)
+    for model, inputs in w.MODEL_INPUTS.items():
+        assert all(order.index(i) < order.index(model) for i in inputs)
+    with pytest.raises(ValueError):
+        w.dependency_order({"a": ("b",), "b": ("a",)})
