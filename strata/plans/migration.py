@@ -60,6 +60,17 @@ def _steps(spark: SparkSession, root: str) -> DataFrame:
     return c.parse_steps(_files(spark, root))
 
 
+def _stored_steps(spark: SparkSession, root: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """(steps of every file, steps of the kept files), parsed once and stored.
+
+    Jobs that read the steps several times parse the XML a single time; the
+    kept files' steps are the stored steps semi-joined with the kept keys.
+    """
+    steps = write_table(_steps(spark, root), os.path.join(folder, "steps"))
+    kept = _kept_files(spark, root).select(*c.FILE_KEY).distinct()
+    return steps, steps.join(kept, list(c.FILE_KEY), "left_semi")
+
+
 def variable_usage(spark: SparkSession, root: str) -> DataFrame:
     """Uses of each ``${NAME}`` variable per file."""
     return c.variable_usage(_steps(spark, root))
@@ -131,9 +142,12 @@ def similar_transformations(spark: SparkSession, root: str, threshold: float = 0
 # ---------------------------------------------------------------- lineage
 
 
-def _models_and_edges(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _models_and_edges(
+    spark: SparkSession, root: str, kept_steps: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(models, edges, kept table references) of the kept files."""
-    kept_steps = c.parse_steps(_kept_files(spark, root))
+    if kept_steps is None:
+        kept_steps = c.parse_steps(_kept_files(spark, root))
     refs = c.table_classify(c.table_refs(kept_steps, _registry(spark, root)))
     models = c.good_steps(kept_steps).select("project", "file_name").distinct()
     internal = refs.filter(F.col("kind") == "internal")
@@ -170,9 +184,11 @@ def lineage_impact(spark: SparkSession, root: str) -> DataFrame:
     return g.reach_from(seeds, g._cut(edges))
 
 
-def _graph_report(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _graph_report(
+    spark: SparkSession, root: str, kept_steps: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(node report, edges, cycle edges) of the dependency stage."""
-    models, edges, _ = _models_and_edges(spark, root)
+    models, edges, _ = _models_and_edges(spark, root, kept_steps)
     edges = g._cut(edges)
     cycles = g._cut(g.cycle_edges(edges))
     lv = g.levels(models, edges, cycles)
@@ -218,13 +234,13 @@ def corpus_analysis_job(spark: SparkSession, root: str, target: str | None = Non
     target = target or run_folder(spark, "corpus_analysis_job")
     reg = _registry(spark, root)
     kept = _kept_files(spark, root)
-    steps = c.parse_steps(kept)
+    all_steps, steps = _stored_steps(spark, root, target)
     usage = c.variable_usage(steps)
-    resolved = c.variable_resolve(c.variable_usage(_steps(spark, root)), reg)
+    resolved = c.variable_resolve(c.variable_usage(all_steps), reg)
     calls = c.function_calls(steps)
-    census = c.function_census(c.function_calls(_steps(spark, root)), reg)
+    census = c.function_census(c.function_calls(all_steps), reg)
     refs = c.table_classify(c.table_refs(steps, reg))
-    all_refs = c.table_classify(c.table_refs(_steps(spark, root), reg))
+    all_refs = c.table_classify(c.table_refs(all_steps, reg))
     naming = c.model_naming(kept).select("project", "file_name", "model_name", "layer").distinct()
     cx = c.complexity(steps, usage)
     advice = c.materialization_advice(c.model_naming(_files(spark, root)), all_refs, read_table(spark, root, "source_catalog"))
@@ -268,8 +284,7 @@ def migration_readiness(spark: SparkSession, root: str, target: str | None = Non
     target = target or run_folder(spark, "migration_readiness")
     reg = _registry(spark, root)
     kept = _kept_files(spark, root)
-    all_steps = _steps(spark, root)
-    steps = c.parse_steps(kept)
+    all_steps, steps = _stored_steps(spark, root, target)
     files = kept.select(*c.FILE_KEY).distinct()
     broken = steps.filter(F.col("error").isin("malformed", "no steps")).select(*c.FILE_KEY).distinct()
     resolved = c.variable_resolve(c.variable_usage(all_steps), reg)
@@ -283,7 +298,7 @@ def migration_readiness(spark: SparkSession, root: str, target: str | None = Non
         read_table(spark, root, "source_catalog"),
     )
     problems_by_entity = problems.join(files, ["project", "file_name"])
-    report, _, _ = _graph_report(spark, root)
+    report, _, _ = _graph_report(spark, root, steps)
     cyclic = files.join(report.filter("in_cycle").select("project", "file_name"), ["project", "file_name"], "left_semi")
     pe = ["project", "entity"]
     counts = [
