@@ -191,3 +191,161 @@ def complexity(st):
 
 def ceil_div(a, b):
     return math.ceil(a / b)
+
+
+def resolve(st, registry):
+    per = {}
+    for (p, e, f, v), n in usage(st).items():
+        per[(p, f, v)] = max(per.get((p, f, v), 0), n)
+    reg = {r.name: r for r in registry.itertuples(index=False)}
+    out = set()
+    for v in {k[2] for k in per}:
+        items = [n for (p, f, x), n in per.items() if x == v]
+        r = reg.get(v)
+        k = r.kind if r is not None else None
+        kind = {"external": "schema", "internal": "schema", "parameter": "parameter", "process_metadata": "parameter",
+                "incremental": "incremental"}.get(k)
+        if k == "connection":
+            kind = "deprecated" if r.status == "deprecated" else "connection"
+        kind = kind or "unknown"
+        value = r.prefix if k == "external" else r.layer if k == "internal" else (
+            r.value if k in ("parameter", "process_metadata", "incremental") else None)
+        out.add((v, kind, value, len(items), sum(items)))
+    return out
+
+
+def levenshtein(a, b):
+    prev = list(range(len(b) + 1))
+    for i, ca in enumerate(a, 1):
+        cur = [i]
+        for j, cb in enumerate(b, 1):
+            cur.append(min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (ca != cb)))
+        prev = cur
+    return prev[-1]
+
+
+def suggest(st, registry, k=3):
+    names = [r.name for r in registry.itertuples(index=False) if r.kind != "function"]
+    out = set()
+    for v, kind, *_ in resolve(st, registry):
+        if kind != "unknown":
+            continue
+        scored = sorted(((1 - levenshtein(v, n) / max(len(v), len(n)), n) for n in names), key=lambda x: (-x[0], x[1]))
+        for rank, (score, n) in enumerate(scored[:k], 1):
+            out.add((v, rank, n, round(score, 9)))
+    return out
+
+
+def naming(keys):
+    out = set()
+    for p, e, f in keys:
+        base = re.sub(r"\.[^.]*$", "", f).lower()
+        layer = next((l for pre, l in (("adq_", "staging"), ("mas_", "master"), ("d_", "dimension"), ("f_", "fact"))
+                      if base.startswith(pre)), None)
+        out.add((p, e, f, "stg_" + base[4:] if base.startswith("adq_") else base, layer))
+    return out
+
+
+def shared(kept_keys):
+    ents = defaultdict(set)
+    for p, e, f, name, layer in naming(kept_keys):
+        ents[(p, name)].add(e)
+    return {(p, n, len(es), ",".join(sorted(es))) for (p, n), es in ents.items() if len(es) >= 2}
+
+
+def advice(st, registry, catalog, all_keys):
+    counts = defaultdict(list)
+    for r in catalog.itertuples(index=False):
+        counts[f"{r.schema_prefix}_{r.table_name}"].append(r.row_count)
+    reads = defaultdict(set)
+    for p, f, access, v, t, kind, phys, layer in refs(st, registry):
+        if access == "read" and kind == "external":
+            reads[(p, f)].add(phys)
+    out = set()
+    for p, e, f, name, layer in naming(all_keys):
+        if layer is None:
+            continue
+        rows = None
+        if layer == "staging":
+            vals = [c for ph in reads[(p, f)] for c in counts.get(ph, []) if c is not None and not (isinstance(c, float) and math.isnan(c))]
+            rows = int(max(vals)) if vals else None
+            how = "undecided" if rows is None else ("table" if rows > 10_000_000 else "view")
+        else:
+            how = "table" if layer in ("master", "dimension") else "incremental"
+        out.add((p, f, name, layer, rows, how))
+    return out
+
+
+def missing(st, registry, catalog, kept_keys):
+    declared = {f"{r.schema_prefix}_{r.table_name}" for r in catalog.itertuples(index=False)}
+    all_refs = refs(st, registry)
+    kept_refs = refs([s for s in st if s[:3] in kept_keys], registry)
+    written = {(p, phys) for p, f, a, v, t, kind, phys, layer in kept_refs if a == "write" and kind == "internal"}
+    out = set()
+    for p, f, a, v, t, kind, phys, layer in all_refs:
+        if a != "read":
+            continue
+        if kind == "unknown":
+            out.add((p, f, "unknown schema", "${%s}.%s" % (v, t)))
+        elif kind == "external" and phys not in declared:
+            out.add((p, f, "undeclared source", phys))
+        elif kind == "internal" and (p, phys) not in written:
+            out.add((p, f, "missing model", phys))
+    return out
+
+
+def impact(st, registry, catalog, kept_keys):
+    models, edges = lineage(st, registry, kept_keys)
+    seeds = {(p, f) for p, f, prob, ref in missing(st, registry, catalog, kept_keys) if prob == "undeclared source"} & models
+    succ = defaultdict(set)
+    for p, u, d in edges:
+        succ[(p, u)].add((p, d))
+    dist = {s: 0 for s in seeds}
+    frontier = list(seeds)
+    while frontier:
+        nxt = []
+        for n in frontier:
+            for m in succ[n]:
+                if m not in dist:
+                    dist[m] = dist[n] + 1
+                    nxt.append(m)
+        frontier = nxt
+    return {n + (d,) for n, d in dist.items()}
+
+
+def graph_report(st, registry, kept_keys):
+    models, edges = lineage(st, registry, kept_keys)
+    cycle, _ = components(edges)
+    in_cycle = {(p, u) for p, u, d in cycle} | {(p, d) for p, u, d in cycle}
+    lv = {(p, f): l for p, f, l in levels(models, edges)}
+    ups, downs = defaultdict(set), defaultdict(set)
+    for p, u, d in edges:
+        ups[(p, d)].add(u)
+        downs[(p, u)].add(d)
+    return {(p, f, lv[(p, f)], (p, f) in in_cycle, len(ups[(p, f)]), len(downs[(p, f)])) for p, f in models}
+
+
+def readiness(st, registry, catalog, kept_keys):
+    res = {v: kind for v, kind, *_ in resolve(st, registry)}
+    cls = {fn: c for fn, c, *_ in census(st, registry)}
+    kept = [s for s in st if s[:3] in kept_keys]
+    problems = missing(st, registry, catalog, kept_keys)
+    cyclic = {(p, f) for p, f, l, c, u, d in graph_report(st, registry, kept_keys) if c}
+    u = usage(kept)
+    calls_ = defaultdict(set)
+    for s in good(kept):
+        for ident in CALL.findall(LITERAL.sub("", strip(s[6]))):
+            if ident.upper() not in KEYWORDS:
+                calls_[s[:3]].add(ident.upper())
+    out = set()
+    for p, e in {(k[0], k[1]) for k in kept_keys}:
+        keys = {k for k in kept_keys if k[:2] == (p, e)}
+        files = {k[2] for k in keys}
+        broken = {s[2] for s in kept if s[:2] == (p, e) and s[-1] in ("malformed", "no steps")}
+        uv = {v for (pp, ee, f, v) in u if (pp, ee) == (p, e) and res.get(v) == "unknown"}
+        uf = {fn for k in keys for fn in calls_[k] if cls.get(fn) == "unknown"}
+        ms = {(f, prob, ref) for pp, f, prob, ref in problems if pp == p and f in files}
+        cy = {f for f in files if (p, f) in cyclic}
+        counts = (len(broken), len(uv), len(uf), len(ms), len(cy))
+        out.add((p, e, len(files)) + counts + (all(c == 0 for c in counts),))
+    return out

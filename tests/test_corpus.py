@@ -66,3 +66,40 @@ def test_lineage(spark, corpus):
     cycle, _ = ref.components(edges)
     assert set(rows(mg.lineage_cycles(spark, root))) == {k + (v,) for k, v in cycle.items()}
     assert set(rows(mg.lineage_levels(spark, root))) == ref.levels(models, edges)
+
+
+@pytest.fixture(scope="module")
+def more(corpus):
+    root, st, registry, kept = corpus
+    catalog = pd.read_parquet(os.path.join(root, "source_catalog.parquet"))
+    all_keys = {s[:3] for s in st}
+    return catalog, all_keys
+
+
+def test_variable_resolve_and_suggest(spark, corpus):
+    root, st, registry, _ = corpus
+    assert set(rows(mg.variable_resolve(spark, root))) == ref.resolve(st, registry)
+    got = {tuple(r)[:3] + (round(r.score, 9),) for r in mg.variable_suggest(spark, root).collect()}
+    assert got == ref.suggest(st, registry)
+
+
+def test_naming_sharing_and_advice(spark, corpus, more):
+    root, st, registry, kept = corpus
+    catalog, all_keys = more
+    assert set(rows(mg.model_naming(spark, root))) == ref.naming(all_keys)
+    assert set(rows(mg.shared_models(spark, root))) == ref.shared(kept)
+    assert set(rows(mg.materialization_advice(spark, root))) == ref.advice(st, registry, catalog, all_keys)
+
+
+def test_missing_sources_and_impact(spark, corpus, more):
+    root, st, registry, kept = corpus
+    catalog, _ = more
+    assert set(rows(mg.missing_sources(spark, root))) == ref.missing(st, registry, catalog, kept)
+    assert set(rows(mg.lineage_impact(spark, root))) == ref.impact(st, registry, catalog, kept)
+
+
+def test_dependency_graph_and_readiness(spark, corpus, more):
+    root, st, registry, kept = corpus
+    catalog, _ = more
+    assert set(rows(mg.corpus_dependency_graph(spark, root))) == ref.graph_report(st, registry, kept)
+    assert set(rows(mg.migration_readiness(spark, root))) == ref.readiness(st, registry, catalog, kept)
