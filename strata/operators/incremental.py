@@ -115,3 +115,78 @@ def merge_latest(target: DataFrame, delta: DataFrame, keys: Sequence[str], order
     src = "_from_delta"
     both = target.withColumn(src, F.lit(0)).unionByName(delta.withColumn(src, F.lit(1)))
     return latest_per_key(both, keys, [src, *order], what="delta rows").drop(src)
+
+
+# Name of the partition column of a table bucketed by key hash.
+BUCKET = "key_bucket"
+
+
+def bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    """The bucket of a row's key: a hash of the key columns modulo ``buckets``."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(int(buckets))).cast("int")
+
+
+def write_bucketed(df: DataFrame, path: str, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Store ``df`` partitioned by key bucket, replacing the table; return it without the bucket."""
+    df.withColumn(BUCKET, bucket_of(keys, buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
+
+
+def _stored(spark, path: str) -> DataFrame | None:
+    """The rows stored at ``path``; None when nothing is stored there."""
+    try:
+        return spark.read.parquet(path)
+    except Exception:
+        return None
+
+
+def merge_buckets(
+    delta: DataFrame,
+    path: str,
+    staging: str,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    buckets: int,
+    delta_wins: bool = True,
+) -> DataFrame:
+    """Merge ``delta`` into the bucketed table at ``path``, rewriting only touched buckets.
+
+    Only the buckets holding a delta key are read (partition pruning) and
+    rewritten; the rest of the table is not touched, so a merge costs the
+    size of the delta's buckets, not the size of the table.  With
+    ``delta_wins`` the delta's row replaces the stored row whole; otherwise
+    the greater version wins on either side.  Differing rows tied on the
+    order fail the job.
+
+    The merged buckets are first committed to ``staging`` (one folder per
+    merge); they are then swapped into the table with dynamic partition
+    overwrite.  Rerunning a merge whose staging copy is complete only
+    repeats the swap, so a stop during the swap is repaired on restart and
+    a merge applied twice leaves the table unchanged.
+    """
+    spark = delta.sparkSession
+    cols = delta.columns
+    if _stored(spark, staging) is None:
+        d = delta.withColumn(BUCKET, bucket_of(keys, buckets))
+        touched = sorted(r[0] for r in d.select(BUCKET).distinct().collect())
+        stored = _stored(spark, path)
+        if stored is None:
+            current = None
+        else:
+            current = stored.filter(F.col(BUCKET).isin(touched)).select(*cols)
+        if current is None:
+            merged = latest_per_key(delta, keys, order, what="delta rows")
+        elif delta_wins:
+            merged = merge_latest(current, delta, keys, order)
+        else:
+            merged = latest_per_key(current.unionByName(delta), keys, order, what="versions")
+        merged.withColumn(BUCKET, bucket_of(keys, buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    staged = spark.read.parquet(staging)
+    (
+        staged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
+    return spark.read.parquet(path).select(*cols)

@@ -32,7 +32,9 @@ from ..operators.incremental import (
     high_water_mark,
     high_water_mark_frame,
     late_rows,
+    merge_buckets,
     merge_latest,
+    write_bucketed,
 )
 from ..operators.versions import landed_before, landed_from, latest_per_key
 from ..sources.sinks import write_table
@@ -54,6 +56,10 @@ EXAMPLE_DELTA_CONDITION = "amount < 0 OR paid_at IS NULL"
 
 BATCH = "load_batch"
 
+# Hash buckets of a merged silver table; a merge rewrites only the buckets its
+# delta touches, so size this so one bucket is a comfortable task's worth.
+SILVER_BUCKETS = 16
+
 
 def append_batch(delta: DataFrame, path: str, batch: str) -> DataFrame:
     """Store ``delta`` as batch ``batch`` of the table at ``path``; return the whole table.
@@ -148,15 +154,17 @@ def upsert(
     order: list[str],
     loaded_before: dt.datetime,
     folder: str,
+    buckets: int = SILVER_BUCKETS,
 ) -> DataFrame:
     """Build the target from rows landed before the bound, then merge the later rows.
 
-    The target is stored as version ``v1``; the merged table as ``v2``.
+    The target is a table bucketed by key at ``<folder>/table``; the merge
+    rewrites only the buckets the later rows touch.
     """
-    base = latest_per_key(landed_before(staged, "process_date", loaded_before), keys, order)
-    target = write_table(base, os.path.join(folder, "v1"))
+    table = os.path.join(folder, "table")
+    write_bucketed(latest_per_key(landed_before(staged, "process_date", loaded_before), keys, order), table, keys, buckets)
     delta = landed_from(staged, "process_date", loaded_before)
-    return write_table(merge_latest(target, delta, keys, order), os.path.join(folder, "v2"))
+    return merge_buckets(delta, table, os.path.join(folder, "staging", "merge-1"), keys, order, buckets=buckets)
 
 
 def contract_upsert_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -192,9 +200,11 @@ def payments_combined_delta_merge(
     staged = m.stg_payments(read_table(spark, root, "payments"))
     order = list(m.PAYMENT_VERSION)
     base = latest_per_key(landed_before(staged, "process_date", PAYMENTS_LOADED_BEFORE), ["payment_id"], order)
-    stored = write_table(base, os.path.join(folder, "v1"))
+    table = os.path.join(folder, "table")
+    stored = write_bucketed(base, table, ["payment_id"], SILVER_BUCKETS)
     delta = delta_combined(staged, stored, "payment_id", "due_date", since)
-    return write_table(merge_latest(stored, delta, ["payment_id"], order), os.path.join(folder, "v2"))
+    staging = os.path.join(folder, "staging", "merge-1")
+    return merge_buckets(delta, table, staging, ["payment_id"], order, buckets=SILVER_BUCKETS)
 
 
 # ---------------------------------------------------------------- reference SQL

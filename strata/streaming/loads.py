@@ -7,9 +7,11 @@ stream.  Progress lives in a checkpoint folder: a restart resumes after
 the last committed batch, and a batch that was cut off is replayed.
 
 Exactly-once writes come from the sinks: the file sink commits each batch
-in its own log, and ``foreachBatch`` writers store a batch's output under
-that batch's id with dynamic partition overwrite, so a replayed batch
-rewrites its own partition instead of adding rows twice.
+in its own log; the export writer stores a batch's output under that
+batch's id with dynamic partition overwrite, so a replayed batch rewrites
+its own partition instead of adding rows twice; and the upsert merges each
+batch into key buckets, which applying the same batch twice leaves as it
+was.
 """
 
 from __future__ import annotations
@@ -20,11 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..operators.versions import latest_per_key
+from ..operators.incremental import merge_buckets
 from ..plans import models as m
 from ..sources.bronze import parse_call_lines
 
-VERSION = "version"
 BATCH = "batch_id"
 
 
@@ -61,28 +62,6 @@ def append_stream(
     return spark.read.schema(stream.schema).parquet(target)
 
 
-def _version_of(spark: SparkSession, path: str, schema: StructType, before: int) -> tuple[DataFrame | None, int | None]:
-    """The newest stored version of a versioned table older than ``before``."""
-    try:
-        stored = spark.read.parquet(path)
-    except Exception:
-        return None, None
-    newest = stored.filter(F.col(VERSION) < before).agg(F.max(VERSION)).first()[0]
-    if newest is None:
-        return None, None
-    return stored.filter(F.col(VERSION) == newest).select(*schema.fieldNames()), newest
-
-
-def read_current(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The newest version of a versioned table; no rows before its first version."""
-    try:
-        stored = spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-    newest = stored.agg(F.max(VERSION)).first()[0]
-    return stored.filter(F.col(VERSION) == newest).select(*schema.fieldNames())
-
-
 def upsert_stream(
     spark: SparkSession,
     landing: str,
@@ -93,31 +72,27 @@ def upsert_stream(
     order: Sequence[str],
     transform: Callable[[DataFrame], DataFrame] = lambda df: df,
     files_per_batch: int | None = None,
+    buckets: int = 16,
 ) -> DataFrame:
     """Keep the table at ``target`` holding the latest version of each key seen so far.
 
-    Each batch is merged with the previous version of the table by version
-    order (an older version never replaces a newer one; differing rows tied
-    on the order fail the job), and stored as version ``batch_id``.  The
-    result does not depend on how rows are grouped into batches.
+    The table is bucketed by key hash; each batch is merged into the buckets
+    its keys fall in, by version order (an older version never replaces a
+    newer one; differing rows tied on the order fail the job).  The merged
+    buckets of a batch are staged under its batch id before they replace the
+    stored ones, so a batch replayed after a stop repeats the same swap.
+    The result does not depend on how rows are grouped into batches.
     """
     stream = transform(_source(spark, landing, schema, files_per_batch))
     out_schema = stream.schema
+    staging_root = target.rstrip("/") + "_staging"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        previous, _ = _version_of(spark, target, out_schema, batch_id)
-        rows = batch if previous is None else previous.unionByName(batch)
-        merged = latest_per_key(rows, keys, order, what="versions")
-        (
-            merged.withColumn(VERSION, F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(VERSION)
-            .parquet(target)
-        )
+        staging = f"{staging_root}/batch-{batch_id}"
+        merge_buckets(batch, target, staging, keys, order, buckets=buckets, delta_wins=False)
 
     _run(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
-    return read_current(spark, target, out_schema)
+    return _stored_or_empty(spark, target, out_schema)
 
 
 def _earlier_files(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:

@@ -51,3 +51,17 @@ def test_merge_twice_changes_nothing(spark, sf, scratch):
 def test_plan_pushes_delta_filter_to_scan(spark, sf):
     plan = ld.payments_delta_by_date(spark, sf)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "due_date" in plan.split("PushedFilters")[1][:200]
+
+
+def test_bucket_merge_twice_and_after_interrupted_swap(spark, sf, scratch):
+    from strata.operators.incremental import merge_buckets
+
+    merged = rows_of_spark(ld.contract_upsert_load(spark, sf, target=scratch))
+    staged = m.stg_contracts(read_table(spark, sf, "contract_extracts"))
+    delta = staged.filter(staged.process_date >= ld.CONTRACTS_LOADED_BEFORE)
+    table = scratch + "/table"
+    again = merge_buckets(delta, table, scratch + "/staging/merge-2", ["contract_id"], list(m.CONTRACT_VERSION), buckets=ld.SILVER_BUCKETS)
+    assert rows_of_spark(again) == merged
+    # A rerun of the first merge finds its staging copy and only repeats the swap.
+    rerun = merge_buckets(delta, table, scratch + "/staging/merge-1", ["contract_id"], list(m.CONTRACT_VERSION), buckets=ld.SILVER_BUCKETS)
+    assert rows_of_spark(rerun) == merged
