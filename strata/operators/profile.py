@@ -1,7 +1,7 @@
 """Column profiles and table row counts.
 
-A profile is one aggregation over the table (every column's statistics in a
-single scan), turned into one row per column with ``inline``.
+A profile is two aggregations over the table (statistics, then distinct
+counts), turned into one row per column with ``inline``.
 """
 
 from __future__ import annotations
@@ -20,26 +20,29 @@ def type_name(dtype: T.DataType) -> str:
     return dtype.simpleString()
 
 
-def column_profile(df: DataFrame, *, approx: bool = False, rsd: float = 0.01) -> DataFrame:
+def column_profile(df: DataFrame, *, approx: bool = False, rsd: float = 0.015) -> DataFrame:
     """Per column: ``data_type``, ``nulls``, ``distinct_values``, ``min_value``, ``max_value``.
 
     Minimum and maximum are written as text (strings in binary order, decimals
     with their scale, dates ``yyyy-MM-dd``, timestamps without trailing zeros of
     the fraction).  With ``approx`` the distinct count is a HyperLogLog++
-    estimate of relative standard deviation ``rsd``, which avoids the
-    per-column expansion that exact distinct counts need.
+    estimate of relative standard deviation ``rsd`` (1.5%, so a 5% bound is
+    more than three deviations away), which needs no shuffle of the values.
+
+    NULL counts, minima and maxima come from one aggregation; the distinct
+    counts from a second one.  Kept apart, each runs as a plain hash
+    aggregation: mixed with the other aggregates, exact distinct counts would
+    expand every row once per column and carry every column along.
     """
     fields = df.schema.fields
-    aggs = []
-    for i, f in enumerate(fields):
-        c = F.col(f.name)
-        aggs += [
-            F.count_if(c.isNull()).alias(f"n{i}"),
-            (F.approx_count_distinct(c, rsd) if approx else F.count_distinct(c)).alias(f"d{i}"),
-            F.min(c).cast("string").alias(f"lo{i}"),
-            F.max(c).cast("string").alias(f"hi{i}"),
-        ]
-    wide = df.agg(*aggs)
+    stats = df.agg(
+        *[F.count_if(F.col(f.name).isNull()).alias(f"n{i}") for i, f in enumerate(fields)],
+        *[F.min(f.name).cast("string").alias(f"lo{i}") for i, f in enumerate(fields)],
+        *[F.max(f.name).cast("string").alias(f"hi{i}") for i, f in enumerate(fields)],
+    )
+    count = (lambda c: F.approx_count_distinct(c, rsd)) if approx else F.count_distinct
+    distinct = df.agg(*[count(F.col(f.name)).alias(f"d{i}") for i, f in enumerate(fields)])
+    one_row = stats.withColumn("_one", F.lit(1)).join(distinct.withColumn("_one", F.lit(1)), "_one")
     rows = F.array(
         *[
             F.struct(
@@ -53,7 +56,7 @@ def column_profile(df: DataFrame, *, approx: bool = False, rsd: float = 0.01) ->
             for i, f in enumerate(fields)
         ]
     )
-    return wide.select(F.inline(rows))
+    return one_row.select(F.inline(rows))
 
 
 def table_row_counts(tables: Mapping[str, DataFrame], schema_name: str = "bronze") -> DataFrame:
