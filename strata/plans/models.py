@@ -233,14 +233,23 @@ def calls_by_queue_day(calls: DataFrame) -> DataFrame:
     )
 
 
-def payments_by_product_year(fact: DataFrame, master: DataFrame) -> DataFrame:
+def contract_product_labels(contracts: DataFrame, code_labels: DataFrame) -> DataFrame:
+    """``(contract_id, product_label)``: one row per current contract with its product label.
+
+    The same label the contract master carries, without the master's
+    customer and status lookups, which do not change it.
+    """
+    c = current_contracts(stg_contracts(contracts)).select("contract_id", "product_code")
+    prod = small_side(product_labels(code_labels))
+    return c.join(prod, c["product_code"] == prod["code"], "left").select("contract_id", "product_label")
+
+
+def payments_by_product_year(fact: DataFrame, labels: DataFrame) -> DataFrame:
     """Payment counts, exact amounts and paid counts per due year and product label.
 
-    The master may hold several rows per contract (one per status label); it
-    is reduced to one label per contract before the join so no payment counts
-    twice.
+    ``labels`` holds one product label per contract; a payment whose
+    contract is unknown (-1) or has no label falls in the NULL label group.
     """
-    labels = master.groupBy("contract_id").agg(F.max("product_label").alias("product_label"))
     j = fact.join(labels, fact["contract_key"] == labels["contract_id"], "left")
     return j.groupBy(
         (F.col("due_date_key") / 10000).cast("int").alias("due_year"),

@@ -148,7 +148,8 @@ def calls_by_queue_day(spark: SparkSession, root: str) -> DataFrame:
 
 def payments_by_product_year(spark: SparkSession, root: str) -> DataFrame:
     """Payments per due year and product label over the payment fact."""
-    return m.payments_by_product_year(_fact_payment(spark, root), _master(spark, root))
+    labels = m.contract_product_labels(_t(spark, root, "contract_extracts"), _t(spark, root, "code_labels"))
+    return m.payments_by_product_year(_fact_payment(spark, root), labels)
 
 
 # ---------------------------------------------------------------- data tests
