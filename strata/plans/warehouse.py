@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..operators.incremental import audit_columns
 from ..operators.quality import Check, check_accepted_values, check_not_null, check_relationships, check_unique
 from ..operators.quality import failing_rows, quality_report
-from ..sources.bronze import parse_call_lines, rejected_calls
+from ..sources.bronze import parse_call_lines
 from ..sources.sinks import overwrite_partitions, register_view, write_table
 from ..sources.tables import read_table
 from ..sources.workspace import run_folder
@@ -42,15 +42,30 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 def land_call_logs(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Land the telephony exports: the bronze call table, with rejects beside it.
 
-    Accepted records go to ``<target>/calls``, malformed ones with their
-    reason to ``<target>/call_rejects``.  Both are one narrow projection of
-    the landed lines, so each file's lines are parsed where they are read.
+    Every line is parsed once, and accepted and rejected lines are written
+    in one pass, partitioned by outcome: ``<target>/lines/outcome=accepted``
+    is the bronze call table and ``<target>/lines/outcome=rejected`` the
+    reject table (``file_name, line_no, line, reason``).  Headers and blank
+    lines are dropped.  Returns the bronze call table.
     """
     target = target or run_folder(spark, "land_call_logs")
     parsed = parse_call_lines(_t(spark, root, "call_log_lines"))
-    write_table(rejected_calls(parsed), os.path.join(target, "call_rejects"))
-    accepted = parsed.filter(F.col("_kind") == "accepted").select(*m.CALL_COLUMNS)
-    return write_table(accepted, os.path.join(target, "calls"))
+    landed = parsed.filter(F.col("_kind").isin("accepted", "rejected")).select(
+        *m.CALL_COLUMNS, "line", "reason", F.col("_kind").alias("outcome")
+    )
+    landed.write.mode("overwrite").partitionBy("outcome").parquet(os.path.join(target, "lines"))
+    return call_table(spark, target)
+
+
+def call_table(spark: SparkSession, target: str) -> DataFrame:
+    """The bronze call table of a landing folder."""
+    return spark.read.parquet(os.path.join(target, "lines")).filter(F.col("outcome") == "accepted").select(*m.CALL_COLUMNS)
+
+
+def call_rejects(spark: SparkSession, target: str) -> DataFrame:
+    """The reject table of a landing folder: ``file_name, line_no, line, reason``."""
+    lines = spark.read.parquet(os.path.join(target, "lines"))
+    return lines.filter(F.col("outcome") == "rejected").select("file_name", "line_no", "line", "reason")
 
 
 def land_contract_extracts(

@@ -76,7 +76,7 @@ def test_land_call_logs_matches_plain_reading(spark, sf, scratch):
     acc, rej = expected(lines)
     got = w.land_call_logs(spark, sf, target=scratch)
     assert sorted(rows_of_spark(got).elements(), key=repr) == sorted(acc, key=repr)
-    rejects = spark.read.parquet(scratch + "/call_rejects")
+    rejects = w.call_rejects(spark, scratch)
     assert sorted((r.file_name, r.line_no) for r in rejects.collect()) == sorted(rej)
     assert rejects.filter("reason is null").count() == 0
 
@@ -98,7 +98,7 @@ def test_quoted_field_keeps_separator(spark, scratch):
     assert set(got) == {2, 5}
     assert got[2].queue == "Sales; Spain" and got[2].direction == "in"
     assert got[5].duration_sec is None and got[5].customer_ref is None and got[5].direction == "Int "
-    rejects = {r.line_no for r in spark.read.parquet(scratch + "/out/call_rejects").collect()}
+    rejects = {r.line_no for r in w.call_rejects(spark, scratch + "/out").collect()}
     assert rejects == {4, 6, 7}
 
 
