@@ -10,7 +10,7 @@ results describe what the text mentions.  Every analysis is a projection,
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .lookup import small_side
@@ -143,27 +143,45 @@ def variable_resolve(usage: DataFrame, registry: DataFrame) -> DataFrame:
     return j.select("variable", kind.alias("kind"), value.alias("value"), F.col("files").cast("long"), "uses")
 
 
+# Registered names a variable is compared with in one projection; the
+# registry is configuration, far below this, and a larger one is refused.
+SUGGEST_CANDIDATE_LIMIT = 5_000
+
+
 def variable_suggest(resolved: DataFrame, registry: DataFrame, k: int = 3) -> DataFrame:
     """For each unknown variable, the ``k`` nearest registered names.
 
-    score = 1 - Levenshtein distance / the longer length.  The candidates
-    are the registry's non-function names, a small fixed table that is
-    broadcast after a size check; the ranking keeps the top ``k`` per
-    variable with a window over that variable's candidates only.
+    score = 1 - Levenshtein distance / the longer length; ties go to the
+    name first in binary order.  The registry's non-function names (a small
+    configuration table, size-checked) are taken as literals, and each
+    unknown variable's row scores every one of them and keeps the best
+    ``k``: one projection over the variables, with no join and no shuffle.
     """
+    cand = registry.filter(F.col("kind") != "function").select("name").distinct()
+    names = [r[0] for r in cand.limit(SUGGEST_CANDIDATE_LIMIT + 1).collect()]
+    if len(names) > SUGGEST_CANDIDATE_LIMIT:
+        raise ValueError(f"more than {SUGGEST_CANDIDATE_LIMIT} registered names to compare with")
     unknown = resolved.filter(F.col("kind") == "unknown").select("variable").distinct()
-    names = small_side(registry.filter(F.col("kind") != "function").select(F.col("name").alias("suggestion")))
-    pairs = unknown.join(names, how="inner")
-    d = F.levenshtein("variable", "suggestion")
-    longer = F.greatest(F.length("variable"), F.length("suggestion"))
-    scored = pairs.withColumn("score", F.lit(1.0) - d.cast("double") / longer.cast("double"))
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("variable").orderBy(F.col("score").desc(), F.col("suggestion").asc())
-    return (
-        scored.withColumn("rank", F.row_number().over(w).cast("int"))
-        .filter(F.col("rank") <= k)
-        .select("variable", "rank", "suggestion", "score")
+    if not names:
+        return unknown.limit(0).select(
+            "variable", F.lit(1).alias("rank"), F.lit(None).cast("string").alias("suggestion"), F.lit(0.0).alias("score")
+        )
+    v = F.col("variable")
+    scored = F.array(
+        *[
+            F.struct(
+                (F.levenshtein(v, F.lit(n)).cast("double") / F.greatest(F.length(v), F.lit(len(n))).cast("double")).alias("d"),
+                F.lit(n).alias("suggestion"),
+            )
+            for n in names
+        ]
+    )
+    best = F.slice(F.array_sort(scored), 1, k)
+    return unknown.select("variable", F.posexplode(best).alias("_pos", "_s")).select(
+        "variable",
+        (F.col("_pos") + 1).cast("int").alias("rank"),
+        F.col("_s.suggestion").alias("suggestion"),
+        (F.lit(1.0) - F.col("_s.d")).alias("score"),
     )
 
 
@@ -351,8 +369,6 @@ def similar_pairs(tokens: DataFrame, threshold: float = 0.7) -> DataFrame:
     the size bound ``t * |A| <= |B| <= |A| / t``; each candidate's overlap is
     then counted exactly by joining the two token lists.
     """
-    from pyspark.sql import Window
-
     key = F.concat_ws("\u0000", "project", "file_name")
     tok = tokens.withColumn("_file", key)
     df = tok.groupBy("token").agg(F.count(F.lit(1)).alias("_df"))
