@@ -20,20 +20,37 @@ def _tagged(old: DataFrame, new: DataFrame) -> DataFrame:
     return old.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
 
 
-def reconcile_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+# Copies of one differing row produced by one task; more are spread over tasks.
+COPIES_PER_TASK = 100_000
+
+
+def reconcile_rows(old: DataFrame, new: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
     """Rows on only one side, counting multiplicity, tagged ``old_only`` / ``new_only``.
 
     Rows match when every column is equal, NULL matching NULL.  A row held
     three times in old and once in new appears twice as ``old_only``.
+
+    Each distinct row is reduced to its count difference (partial counts
+    are combined before the shuffle).  The copies to output are then made in
+    chunks: a row repeated very many times is split into chunks first, the
+    chunks are spread over tasks, and each task writes out its chunks, so no
+    single task produces all the copies of a hot row.
     """
     cols = old.columns
     both = _tagged(old, new)
-    balance = both.groupBy(*cols).agg(F.sum(F.when(F.col("_new"), -1).otherwise(1)).alias("_d"))
-    diff = balance.filter(F.col("_d") != 0)
-    return diff.select(
+    balance = both.groupBy(*cols).agg(F.sum(F.when(F.col("_new"), -1).otherwise(1)).cast("long").alias("_d"))
+    diff = balance.filter(F.col("_d") != 0).withColumn("_n", F.abs("_d"))
+    per = F.lit(int(copies_per_task)).cast("long")
+    chunks = diff.select(
         F.when(F.col("_d") > 0, "old_only").otherwise("new_only").alias("side"),
         *cols,
-        F.explode(F.sequence(F.lit(1), F.abs(F.col("_d")).cast("int"))).alias("_copy"),
+        "_n",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / per).cast("long"))).alias("_chunk"),
+    )
+    size = F.least(per, F.col("_n") - F.col("_chunk") * per)
+    spread = chunks.repartition(F.xxhash64(*[F.col(c) for c in cols], F.col("_chunk")))
+    return spread.select(
+        "side", *cols, F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("_copy")
     ).drop("_copy")
 
 

@@ -57,3 +57,11 @@ def test_repeats_count_in_row_reconciliation(spark):
     a = spark.createDataFrame([(1, None), (1, None), (1, None)], "k int, v string")
     b = spark.createDataFrame([(1, None)], "k int, v string")
     assert sorted(tuple(x) for x in reconcile_rows(a, b).collect()) == [("old_only", 1, None)] * 2
+
+
+def test_hot_row_copies_are_made_in_chunks(spark):
+    a = spark.range(2500).selectExpr("1 as k", "cast(null as string) as v")
+    b = spark.createDataFrame([(1, None), (2, "x")], "k int, v string")
+    got = reconcile_rows(a.selectExpr("cast(k as int) k", "v"), b, copies_per_task=1000)
+    counts = {tuple(r[:2]) + (r[2],): r[3] for r in got.groupBy("side", "k", "v").count().collect()}
+    assert counts == {("old_only", 1, None): 2499, ("new_only", 2, "x"): 1}
