@@ -259,3 +259,21 @@ def payments_by_product_year(fact: DataFrame, labels: DataFrame) -> DataFrame:
         F.sum(F.col("amount").cast("decimal(24,2)")).cast("decimal(24,2)").alias("amount_total"),
         F.count("paid_at").alias("paid"),
     )
+
+
+def overdue_by_contract(fact: DataFrame, as_of: dt.date) -> DataFrame:
+    """Arrears per contract: unpaid payments due before ``as_of``.
+
+    One row per contract key with overdue payments: their number, the exact
+    sum of their non-NULL amounts and the oldest due date key.  Reversals
+    (negative amounts) count as they are.  One aggregation with partial
+    aggregation before the shuffle, so a contract holding many payments is
+    combined on the map side.
+    """
+    due_key = as_of.year * 10000 + as_of.month * 100 + as_of.day
+    overdue = fact.filter(F.col("paid_at").isNull() & (F.col("due_date_key") < F.lit(due_key)))
+    return overdue.groupBy("contract_key").agg(
+        F.count(F.lit(1)).alias("overdue_payments"),
+        F.sum(F.col("amount").cast("decimal(24,2)")).cast("decimal(24,2)").alias("overdue_amount"),
+        F.min("due_date_key").alias("oldest_due_date_key"),
+    )

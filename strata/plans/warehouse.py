@@ -167,6 +167,15 @@ def payments_by_product_year(spark: SparkSession, root: str) -> DataFrame:
     return m.payments_by_product_year(_fact_payment(spark, root), labels)
 
 
+# The date the example arrears report is taken at.
+ARREARS_AS_OF = dt.date(2026, 1, 1)
+
+
+def overdue_by_contract(spark: SparkSession, root: str, as_of: dt.date = ARREARS_AS_OF) -> DataFrame:
+    """Unpaid payments past due per contract, from the payment fact."""
+    return m.overdue_by_contract(_fact_payment(spark, root), as_of)
+
+
 # ---------------------------------------------------------------- data tests
 
 
@@ -465,3 +474,10 @@ with f as ({FACT_PAYMENT_SQL}), d as ({DIM_CUSTOMER_SQL}), m as ({MASTER_CONTRAC
   union all select 'not_null', 'mas_contracts', 'status_label', (select count(*) from m where status_label is null))
 select test, model, column_name, failures, case when failures = 0 then 'pass' else 'fail' end status from t
 """
+
+OVERDUE_BY_CONTRACT_SQL = f"""
+select contract_key, count(*) overdue_payments, cast(sum(cast(amount as decimal(24,2))) as decimal(24,2)) overdue_amount,
+  min(due_date_key) oldest_due_date_key
+from ({FACT_PAYMENT_SQL}) where paid_at is null and due_date_key < 20260101
+group by contract_key
+"""

@@ -22,6 +22,7 @@ CASES = [
     (w.check_orphan_payments, w.CHECK_ORPHAN_PAYMENTS_SQL),
     (w.payments_by_product_year, w.PAYMENTS_BY_PRODUCT_YEAR_SQL),
     (w.warehouse_tests, w.WAREHOUSE_TESTS_SQL),
+    (w.overdue_by_contract, w.OVERDUE_BY_CONTRACT_SQL),
 ]
 
 
@@ -30,7 +31,7 @@ def test_matches_sql(spark, sf, job, sql):
     assert_same_rows(job(spark, sf), connect(sf), sql)
 
 
-TIED = (w.master_contracts, w.dim_customer, w.fact_payment, w.payments_by_product_year, w.warehouse_tests)
+TIED = (w.master_contracts, w.dim_customer, w.fact_payment, w.payments_by_product_year, w.warehouse_tests, w.overdue_by_contract)
 ODD_CASES = [c for c in CASES if c[0] not in TIED]
 
 
