@@ -11,7 +11,7 @@ import pandas as pd
 from strata.plans import warehouse as w
 from strata.sources.sinks import write_table
 
-from .oracle import rows_of_spark
+from .sql_compare import rows_of_spark
 
 INT = re.compile(r"-?[0-9]+")
 TS = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}")

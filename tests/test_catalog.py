@@ -7,7 +7,7 @@ import pytest
 from strata.plans import catalog as c
 from strata.plans import translations as tr
 
-from .oracle import assert_same_rows, connect, rows_of_spark
+from .sql_compare import assert_same_rows, connect, rows_of_spark
 
 CASES = [
     (tr.enum_labels_english, tr.ENUM_LABELS_ENGLISH_SQL),

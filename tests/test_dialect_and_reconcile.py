@@ -11,7 +11,7 @@ from strata.operators.reconcile import reconcile_keyed, reconcile_rows
 from strata.plans import dialect as d
 from strata.plans import reconciliation as r
 
-from .oracle import assert_same_rows, connect
+from .sql_compare import assert_same_rows, connect
 
 CASES = [
     (d.compat_null_functions, d.COMPAT_NULL_FUNCTIONS_SQL),

@@ -9,7 +9,7 @@ from strata.plans import models as m
 from strata.operators.incremental import merge_latest
 from strata.sources.tables import read_table
 
-from .oracle import assert_same_rows, connect, rows_of_spark
+from .sql_compare import assert_same_rows, connect, rows_of_spark
 
 CASES = [
     (ld.fact_payment_incremental_load, ld.FACT_PAYMENT_INCREMENTAL_LOAD_SQL),

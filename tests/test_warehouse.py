@@ -6,7 +6,7 @@ import pytest
 
 from strata.plans import warehouse as w
 
-from .oracle import assert_same_rows, connect
+from .sql_compare import assert_same_rows, connect
 
 CASES = [
     (w.stage_contracts, w.STAGE_CONTRACTS_SQL),
