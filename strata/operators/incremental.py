@@ -126,9 +126,23 @@ def bucket_of(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(int(buckets))).cast("int")
 
 
+def _by_bucket(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """``df`` with its bucket column, each bucket gathered in one task.
+
+    The tables written this way hold one row per key, so buckets are
+    balanced by the key hash and no bucket can hold a hot key's many rows;
+    each bucket is then written as one file instead of one per task.
+    """
+    b = df.withColumn(BUCKET, bucket_of(keys, buckets))
+    return b.repartition(int(buckets), BUCKET)
+
+
 def write_bucketed(df: DataFrame, path: str, keys: Sequence[str], buckets: int) -> DataFrame:
-    """Store ``df`` partitioned by key bucket, replacing the table; return it without the bucket."""
-    df.withColumn(BUCKET, bucket_of(keys, buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    """Store ``df`` (one row per key) partitioned by key bucket, replacing the table.
+
+    Returns the stored rows without the bucket column.
+    """
+    _by_bucket(df, keys, buckets).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
@@ -181,7 +195,7 @@ def merge_buckets(
             merged = merge_latest(current, delta, keys, order)
         else:
             merged = latest_per_key(current.unionByName(delta), keys, order, what="versions")
-        merged.withColumn(BUCKET, bucket_of(keys, buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+        _by_bucket(merged, keys, buckets).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
     staged = spark.read.parquet(staging)
     (
         staged.write.mode("overwrite")
