@@ -64,3 +64,17 @@ def test_dependency_order_follows_inputs_and_rejects_cycles():
         assert all(order.index(i) < order.index(model) for i in inputs)
     with pytest.raises(ValueError):
         w.dependency_order({"a": ("b",), "b": ("a",)})
+
+
+def test_landing_rerun_of_one_run_replaces_its_rows(spark, sf, scratch):
+    import datetime as dt
+
+    target = scratch + "/bronze_contracts"
+    once = w.land_contract_extracts(spark, sf, target=target).count()
+    again = w.land_contract_extracts(spark, sf, target=target)
+    assert again.count() == once == spark.read.parquet(sf + "/contract_extracts.parquet").count()
+    other = w.land_contract_extracts(spark, sf, target=target, run_id="run-20260702-0001", run_ts=dt.datetime(2026, 7, 2, 2))
+    assert other.count() == once
+    assert spark.read.parquet(target).count() == 2 * once
+    stamp = again.select("process_id", "process_ts", "process_ts_text").distinct().collect()
+    assert [tuple(r) for r in stamp] == [("run-20260701-0001", dt.datetime(2026, 7, 1, 2), "20260701_020000")]
