@@ -41,6 +41,7 @@ from ..sources.sinks import write_table
 from ..sources.tables import read_table
 from ..sources.workspace import run_folder
 from . import models as m
+from .warehouse import STAGE_CONTRACTS_SQL, STAGE_CUSTOMERS_SQL, STAGE_PAYMENTS_SQL
 
 # Landing time before which the example target was loaded, per table.
 PAYMENTS_LOADED_BEFORE = dt.datetime(2025, 7, 1)
@@ -225,13 +226,7 @@ select * from t where not exists (select 1 from d where d.{key} = t.{key})
 """
 
 
-def _sql():
-    from .warehouse import STAGE_CONTRACTS_SQL, STAGE_CUSTOMERS_SQL, STAGE_PAYMENTS_SQL
-
-    return STAGE_CONTRACTS_SQL, STAGE_CUSTOMERS_SQL, STAGE_PAYMENTS_SQL
-
-
-_STG_CONTRACTS, _STG_CUSTOMERS, _STG_PAYMENTS = _sql()
+_STG_CONTRACTS, _STG_CUSTOMERS, _STG_PAYMENTS = STAGE_CONTRACTS_SQL, STAGE_CUSTOMERS_SQL, STAGE_PAYMENTS_SQL
 
 FACT_PAYMENT_INCREMENTAL_LOAD_SQL = f"""
 select * from ({_STG_PAYMENTS}) where process_date < timestamp '2025-07-01'
