@@ -176,8 +176,12 @@ def fact_payment(payments: DataFrame, contracts: DataFrame, customers: DataFrame
 
 def fact_from_staged(staged: DataFrame, contracts: DataFrame, customers: DataFrame, enums: DataFrame) -> DataFrame:
     """The payment fact from staged payment records and the landed key tables."""
-    p = current_payments(staged)
-    p = key_or_unknown(p, "contract_id", contracts.select("contract_id"), "contract_key")
+    return fact_from_current(current_payments(staged), contracts, customers, enums)
+
+
+def fact_from_current(current: DataFrame, contracts: DataFrame, customers: DataFrame, enums: DataFrame) -> DataFrame:
+    """The payment fact from the current version of each payment and the landed key tables."""
+    p = key_or_unknown(current, "contract_id", contracts.select("contract_id"), "contract_key")
     p = key_or_unknown(p, "customer_id", customers.select("customer_id"), "customer_key")
     p = key_or_unknown(p, "method_enum", enums.select("sysenumeration_id"), "method_key")
     return p.select(

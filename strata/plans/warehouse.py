@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.incremental import audit_columns
+from ..operators.incremental import audit_columns, merge_buckets, write_bucketed
 from ..operators.quality import Check, check_accepted_values, check_not_null, check_relationships, check_unique
 from ..operators.quality import failing_rows, quality_report
 from ..sources.bronze import parse_call_lines
@@ -28,6 +28,9 @@ from . import models as m
 EXAMPLE_RUN_ID = "run-20260701-0001"
 EXAMPLE_RUN_TS = dt.datetime(2026, 7, 1, 2, 0, 0)
 
+# Hash buckets of the incrementally loaded payments table.
+PAYMENT_BUCKETS = 16
+
 # Staging models stay views up to this many rows; above it they are stored.
 VIEW_ROW_LIMIT = 10_000_000
 
@@ -161,10 +164,34 @@ def calls_by_queue_day(spark: SparkSession, root: str) -> DataFrame:
     return m.calls_by_queue_day(fact_call(spark, root))
 
 
-def payments_by_product_year(spark: SparkSession, root: str) -> DataFrame:
-    """Payments per due year and product label over the payment fact."""
+# Landing time splitting the example incremental load of current payments.
+INCREMENTAL_SPLIT = dt.datetime(2025, 7, 1)
+
+
+def incrementally_loaded_payments(spark: SparkSession, root: str, folder: str, split: dt.datetime = INCREMENTAL_SPLIT) -> DataFrame:
+    """The current payments, loaded in two runs: rows landed before ``split``, then the rest.
+
+    The second run merges the later rows into the key buckets they touch,
+    the newer version winning, so the table equals a one-shot load.
+    """
+    staged = m.stg_payments(_t(spark, root, "payments"))
+    table = os.path.join(folder, "current_payments")
+    first = m.current_payments(staged.filter(F.col("process_date") < F.lit(split)))
+    write_bucketed(first, table, ["payment_id"], PAYMENT_BUCKETS)
+    later = staged.filter(F.col("process_date") >= F.lit(split))
+    staging = os.path.join(folder, "staging", "load-2")
+    return merge_buckets(later, table, staging, ["payment_id"], list(m.PAYMENT_VERSION), buckets=PAYMENT_BUCKETS, delta_wins=False)
+
+
+def payments_by_product_year(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Payments per due year and product label over the incrementally loaded payment fact."""
+    folder = target or run_folder(spark, "payments_by_product_year")
+    current = incrementally_loaded_payments(spark, root, folder)
+    fact = m.fact_from_current(
+        current, _t(spark, root, "contract_extracts"), _t(spark, root, "customer_extracts"), _t(spark, root, "enumerations")
+    )
     labels = m.contract_product_labels(_t(spark, root, "contract_extracts"), _t(spark, root, "code_labels"))
-    return m.payments_by_product_year(_fact_payment(spark, root), labels)
+    return m.payments_by_product_year(fact, labels)
 
 
 # The date the example arrears report is taken at.
