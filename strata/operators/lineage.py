@@ -13,11 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.workspace import shared_root
+
 MAX_ROUNDS = 10_000
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the checkpoint folder and continue from it."""
+    """Materialize ``df`` in the shared checkpoint folder and continue from it."""
+    shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
