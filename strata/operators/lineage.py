@@ -52,7 +52,8 @@ def reach_from(seeds: DataFrame, edges: DataFrame) -> DataFrame:
         nxt = _cut(nxt)
         if nxt.isEmpty():
             return seen.withColumn("distance", F.col("distance").cast("int"))
-        seen = _cut(seen.unionByName(nxt))
+        # A union of checkpointed pieces: the plan grows by one leaf a round.
+        seen = seen.unionByName(nxt)
         frontier = nxt
     raise RuntimeError("reachability did not converge within the round limit")
 
@@ -135,9 +136,10 @@ def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             back = _cut(back)
             if back.isEmpty():
                 break
-            comp = _cut(comp.unionByName(back))
+            comp = comp.unionByName(back)
             frontier = back
-        found = comp if found is None else _cut(found.unionByName(comp))
+        comp = _cut(comp)
+        found = comp if found is None else found.unionByName(comp)
         n = _cut(n.join(comp.select("project", "file_name"), ["project", "file_name"], "left_anti"))
         e = _cut(
             e.join(n.withColumnRenamed("file_name", "upstream"), ["project", "upstream"], "left_semi").join(
@@ -146,7 +148,7 @@ def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         )
     if found is None:
         return nodes.limit(0).withColumn("component", F.col("file_name"))
-    return found
+    return _cut(found)
 
 
 def cycle_edges(edges: DataFrame) -> DataFrame:
@@ -186,7 +188,7 @@ def levels(nodes: DataFrame, edges: DataFrame, on_cycle: DataFrame) -> DataFrame
         )
         if ready.isEmpty():
             raise RuntimeError("a cycle remained among the nodes to level")
-        done = ready if done is None else _cut(done.unionByName(ready))
+        done = ready if done is None else done.unionByName(ready)
         n = _cut(n.join(ready.select("project", "file_name"), ["project", "file_name"], "left_anti"))
         e = _cut(e.join(ready.select("project", F.col("file_name").alias("upstream")), ["project", "upstream"], "left_anti"))
     leveled = done if done is not None else nodes.limit(0).withColumn("level", F.lit(0))
