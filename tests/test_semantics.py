@@ -96,3 +96,13 @@ def test_merge_is_idempotent_and_keeps_untouched_keys(spark, target, delta):
     assert got and set(got) == {tuple(r) for r in twice.collect()} or not got
     want = {**t, **d}
     assert len(got) == len(want) and set(got) == set(want.values())
+
+
+def test_strict_decoding_refuses_codes_with_several_labels(spark, lookups):
+    enums, strings, languages = lookups
+    twice = strings.unionByName(spark.createDataFrame([(100, 4, "own one again")], strings.schema))
+    facts = spark.createDataFrame([(1,), (2,)], "code long")
+    ok = enum_decode(facts, enum_translations(enums, strings, languages, language=4), {"code": "label"}, strict=True)
+    assert ok.count() == 2
+    with pytest.raises(ValueError):
+        enum_decode(facts, enum_translations(enums, twice, languages, language=4), {"code": "label"}, strict=True)
