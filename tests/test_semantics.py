@@ -93,7 +93,7 @@ def test_merge_is_idempotent_and_keeps_untouched_keys(spark, target, delta):
     once = merge_latest(t_df, d_df, ["k"], ["v"])
     twice = merge_latest(once, d_df, ["k"], ["v"])
     got = [tuple(r) for r in once.collect()]
-    assert got and set(got) == {tuple(r) for r in twice.collect()} or not got
+    assert sorted(got, key=repr) == sorted((tuple(r) for r in twice.collect()), key=repr)
     want = {**t, **d}
     assert len(got) == len(want) and set(got) == set(want.values())
 
