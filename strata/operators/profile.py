@@ -20,14 +20,27 @@ def type_name(dtype: T.DataType) -> str:
     return dtype.simpleString()
 
 
-def column_profile(df: DataFrame, *, approx: bool = False, rsd: float = 0.015) -> DataFrame:
+def _sketch_input(f: T.StructField):
+    """The value a distinct-count sketch takes for a column.
+
+    Integers go in as they are; other values as text behind a fixed first
+    character, because the sketch skips empty strings and '' is a value.
+    """
+    c = F.col(f.name)
+    if isinstance(f.dataType, (T.IntegerType, T.LongType)):
+        return c
+    return F.concat(F.lit("\u0001"), c.cast("string"))
+
+
+def column_profile(df: DataFrame, *, approx: bool = False, lg_config_k: int = 14) -> DataFrame:
     """Per column: ``data_type``, ``nulls``, ``distinct_values``, ``min_value``, ``max_value``.
 
     Minimum and maximum are written as text (strings in binary order, decimals
     with their scale, dates ``yyyy-MM-dd``, timestamps without trailing zeros of
-    the fraction).  With ``approx`` the distinct count is a HyperLogLog++
-    estimate of relative standard deviation ``rsd`` (1.5%, so a 5% bound is
-    more than three deviations away), which needs no shuffle of the values.
+    the fraction).  With ``approx`` the distinct count is a HyperLogLog
+    sketch estimate (``hll_sketch_agg`` with 2^14 buckets: about 0.8%
+    relative error, so a 5% bound is six deviations away); each task merges
+    one compact sketch per column and no value is shuffled.
 
     NULL counts, minima and maxima come from one aggregation; the distinct
     counts from a second one.  Kept apart, each runs as a plain hash
@@ -40,8 +53,11 @@ def column_profile(df: DataFrame, *, approx: bool = False, rsd: float = 0.015) -
         *[F.min(f.name).cast("string").alias(f"lo{i}") for i, f in enumerate(fields)],
         *[F.max(f.name).cast("string").alias(f"hi{i}") for i, f in enumerate(fields)],
     )
-    count = (lambda c: F.approx_count_distinct(c, rsd)) if approx else F.count_distinct
-    distinct = df.agg(*[count(F.col(f.name)).alias(f"d{i}") for i, f in enumerate(fields)])
+    if approx:
+        counts = [F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(f), lg_config_k)) for f in fields]
+    else:
+        counts = [F.count_distinct(F.col(f.name)) for f in fields]
+    distinct = df.agg(*[c.alias(f"d{i}") for i, c in enumerate(counts)])
     one_row = stats.withColumn("_one", F.lit(1)).join(distinct.withColumn("_one", F.lit(1)), "_one")
     rows = F.array(
         *[
