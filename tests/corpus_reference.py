@@ -349,3 +349,27 @@ def readiness(st, registry, catalog, kept_keys):
         counts = (len(broken), len(uv), len(uf), len(ms), len(cy))
         out.add((p, e, len(files)) + counts + (all(c == 0 for c in counts),))
     return out
+
+
+def analysis(st, registry, catalog, kept_keys):
+    kept = [s for s in st if s[:3] in kept_keys]
+    cx = {(p, f): (n, j, v, r) for p, f, n, j, v, r in complexity(kept)}
+    names = {(p, f): (name, layer) for p, e, f, name, layer in naming(kept_keys)}
+    kinds = {v: kind for v, kind, *_ in resolve(st, registry)}
+    classes = {fn: c for fn, c, *_ in census(st, registry)}
+    advice_of = {(p, f): how for p, f, name, layer, rows, how in advice(st, registry, catalog, {s[:3] for s in st})}
+    uv, uf, tr = defaultdict(set), defaultdict(set), defaultdict(set)
+    for (p, e, f, v) in usage(kept):
+        if kinds.get(v) == "unknown":
+            uv[(p, f)].add(v)
+    for (p, f, fn) in calls(kept):
+        if classes.get(fn) == "unknown":
+            uf[(p, f)].add(fn)
+    for p, f, access, v, t, kind, phys, layer in refs(kept, registry):
+        if access == "read" and phys is not None:
+            tr[(p, f)].add(phys)
+    out = set()
+    for (p, f), (n, j, v, r) in cx.items():
+        name, layer = names[(p, f)]
+        out.add((p, f, name, layer, v, len(uv[(p, f)]), len(uf[(p, f)]), len(tr[(p, f)]), j, r, advice_of.get((p, f))))
+    return out

@@ -103,3 +103,9 @@ def test_dependency_graph_and_readiness(spark, corpus, more):
     catalog, _ = more
     assert set(rows(mg.corpus_dependency_graph(spark, root))) == ref.graph_report(st, registry, kept)
     assert set(rows(mg.migration_readiness(spark, root))) == ref.readiness(st, registry, catalog, kept)
+
+
+def test_analysis_summary(spark, corpus, more):
+    root, st, registry, kept = corpus
+    catalog, _ = more
+    assert set(rows(mg.corpus_analysis_job(spark, root))) == ref.analysis(st, registry, catalog, kept)
