@@ -350,3 +350,27 @@ def preserved_function(spark: SparkSession, root: str) -> DataFrame:
             F.coalesce("callable", F.lit(False)).alias("callable"),
         )
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+EXCLUDE_FILES_SQL = """
+select * from etl_files f
+where not exists (select 1 from exclusions x where x.entity = f.entity and x.file_name = f.file_name)
+"""
+
+_NAMING = """
+select project, entity, file_name,
+  case when starts_with(base, 'adq_') then 'stg_' || substr(base, 5) else base end model_name,
+  case when starts_with(base, 'adq_') then 'staging' when starts_with(base, 'mas_') then 'master'
+       when starts_with(base, 'd_') then 'dimension' when starts_with(base, 'f_') then 'fact' end layer
+from (select distinct project, entity, file_name, lower(regexp_replace(file_name, '\\.[^.]*$', '')) base from {files})
+"""
+
+MODEL_NAMING_SQL = _NAMING.format(files="etl_files")
+
+SHARED_MODELS_SQL = f"""
+select project, model_name, count(distinct entity) entities, string_agg(distinct entity, ',' order by entity) entity_list
+from ({_NAMING.format(files="(" + EXCLUDE_FILES_SQL + ")")})
+group by project, model_name having count(distinct entity) >= 2
+"""

@@ -109,3 +109,15 @@ def test_analysis_summary(spark, corpus, more):
     root, st, registry, kept = corpus
     catalog, _ = more
     assert set(rows(mg.corpus_analysis_job(spark, root))) == ref.analysis(st, registry, catalog, kept)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (mg.exclude_files, mg.EXCLUDE_FILES_SQL),
+    (mg.model_naming, mg.MODEL_NAMING_SQL),
+    (mg.shared_models, mg.SHARED_MODELS_SQL),
+], ids=["exclude_files", "model_naming", "shared_models"])
+def test_file_level_jobs_match_sql(spark, corpus, job, sql):
+    from .sql_compare import assert_same_rows, connect
+
+    root = corpus[0]
+    assert_same_rows(job(spark, root), connect(root), sql)
