@@ -65,13 +65,15 @@ def _trim(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     that join them.
     """
     n, e = nodes, edges
+    size = n.count()
     for _ in range(MAX_ROUNDS):
         has_in = e.select("project", F.col("downstream").alias("file_name")).distinct()
         has_out = e.select("project", F.col("upstream").alias("file_name")).distinct()
         kept = _cut(n.join(has_in, ["project", "file_name"], "left_semi").join(has_out, ["project", "file_name"], "left_semi"))
-        if kept.count() == n.count():
+        kept_size = kept.count()
+        if kept_size == size:
             return kept, e
-        n = kept
+        n, size = kept, kept_size
         e = _cut(
             e.join(n.withColumnRenamed("file_name", "upstream"), ["project", "upstream"], "left_semi").join(
                 n.withColumnRenamed("file_name", "downstream"), ["project", "downstream"], "left_semi"
