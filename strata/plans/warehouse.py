@@ -203,6 +203,32 @@ def overdue_by_contract(spark: SparkSession, root: str, as_of: dt.date = ARREARS
     return m.overdue_by_contract(_fact_payment(spark, root), as_of)
 
 
+# Days after its change in the source past which a version counts as landed late.
+LATE_AFTER_DAYS = 30
+
+
+def late_landings(spark: SparkSession, root: str, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per extract table and landing month: versions landed, landed late, and the longest delay.
+
+    A version is late when it lands more than ``late_after_days`` days after
+    its change in the source (``process_date - updated_at``).  Late versions
+    are the ones an incremental load by landing time or id can miss.  One
+    aggregation per table, combined before the shuffle.
+    """
+    parts = []
+    for table in ("contract_extracts", "customer_extracts"):
+        t = _t(spark, root, table)
+        delay = F.timestamp_diff("MICROSECOND", F.col("updated_at"), F.col("process_date")).cast("double") / F.lit(86_400_000_000.0)
+        parts.append(
+            t.groupBy(F.date_format("process_date", "yyyy-MM").alias("landing_month")).agg(
+                F.count(F.lit(1)).alias("versions"),
+                F.count_if(delay > F.lit(late_after_days)).alias("late_versions"),
+                F.max(delay).alias("max_delay_days"),
+            ).select(F.lit(table).alias("table_name"), "landing_month", "versions", "late_versions", "max_delay_days")
+        )
+    return parts[0].unionByName(parts[1])
+
+
 # ---------------------------------------------------------------- data tests
 
 
@@ -508,3 +534,11 @@ select contract_key, count(*) overdue_payments, cast(sum(cast(amount as decimal(
 from ({FACT_PAYMENT_SQL}) where paid_at is null and due_date_key < 20260101
 group by contract_key
 """
+
+LATE_LANDINGS_SQL = "\nunion all\n".join(
+    f"""select '{t}' table_name, strftime(process_date, '%Y-%m') landing_month, count(*) versions,
+  count(*) filter (where epoch_us(process_date - updated_at) / 86400000000.0 > 30) late_versions,
+  max(epoch_us(process_date - updated_at) / 86400000000.0) max_delay_days
+from {t} group by 2"""
+    for t in ("contract_extracts", "customer_extracts")
+)

@@ -23,6 +23,7 @@ CASES = [
     (w.payments_by_product_year, w.PAYMENTS_BY_PRODUCT_YEAR_SQL),
     (w.warehouse_tests, w.WAREHOUSE_TESTS_SQL),
     (w.overdue_by_contract, w.OVERDUE_BY_CONTRACT_SQL),
+    (w.late_landings, w.LATE_LANDINGS_SQL),
 ]
 
 
