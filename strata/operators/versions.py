@@ -24,8 +24,18 @@ _LAST = 9223372036854775807
 
 def _descending(c: Column, dtype: T.DataType) -> Column:
     """A value that orders ``c`` descending, with NULL last (as ``max`` sees it)."""
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        num = F.unix_micros(c.cast("timestamp")) if isinstance(dtype, T.TimestampNTZType) else F.unix_micros(c)
+    if isinstance(dtype, T.TimestampNTZType):
+        # Microseconds of the wall-clock time from its parts: no session time zone
+        # is involved, so times in a daylight-saving gap keep distinct values.
+        seconds = F.date_part(F.lit("SECOND"), c)
+        num = (
+            F.unix_date(F.to_date(c)).cast("long") * F.lit(86_400_000_000)
+            + F.hour(c).cast("long") * F.lit(3_600_000_000)
+            + F.minute(c).cast("long") * F.lit(60_000_000)
+            + (seconds * F.lit(1_000_000)).cast("long")
+        )
+    elif isinstance(dtype, T.TimestampType):
+        num = F.unix_micros(c)
     elif isinstance(dtype, T.DateType):
         num = F.unix_date(c).cast("long")
     elif isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):

@@ -52,3 +52,19 @@ def test_bronze_ingest_sends_bad_records_to_rejects(spark, scratch):
     got = bronze_ingest(spark, path, "csv", schema, scratch + "/bronze", scratch + "/rejects")
     assert sorted(tuple(r) for r in got.collect()) == [(1, "ok"), (2, "fine")]
     assert [r[0] for r in spark.read.parquet(scratch + "/rejects").collect()] == ["x,bad"]
+
+
+def test_latest_version_ignores_session_time_zone_gaps(spark):
+    import datetime as dt
+
+    # 02:30 does not exist on this day in Madrid; as wall-clock times the two
+    # versions differ by an hour and the later one wins without a tie.
+    rows = [(1, dt.datetime(2025, 3, 30, 2, 30), "gap"), (1, dt.datetime(2025, 3, 30, 3, 30), "after")]
+    df = spark.createDataFrame(rows, "k long, v timestamp_ntz, x string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Madrid")
+    try:
+        got = [tuple(r) for r in latest_per_key(df, ["k"], ["v"]).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [(1, dt.datetime(2025, 3, 30, 3, 30), "after")]
