@@ -26,7 +26,8 @@ NOT_WHITE_SPACE = np.array([c != 0x20 and not 0x09 <= c <= 0x0D for c in range(2
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _BASE = 0x9E3779B97F4A7C15 | 1
-_BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)[_LOWER]
+BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
+_CASELESS_VALUES = BYTE_VALUES[_LOWER]
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -95,6 +96,14 @@ def runs_of_documents(column: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[
         first = last
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
+    """Hash of every span of bytes; equal content has equal hashes wherever it stands."""
+    up, down = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(values[data] * up[: len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def words(column: pa.Array, word_bytes: np.ndarray) -> Iterator[Words]:
     """The words of a text column, run by run."""
     for first, data, offsets in runs_of_documents(column):
@@ -109,10 +118,7 @@ def words(column: pa.Array, word_bytes: np.ndarray) -> Iterator[Words]:
         # the first stop after a start ends it; a start that is itself a document's first byte doesn't stop it
         stop_at = np.flatnonzero(stops)
         ends = stop_at[np.searchsorted(stop_at, starts, "right")]
-        up, down = _power_tables(len(data) + 1)
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
-        hashes = mix((sums[ends] - sums[starts]) * down[starts])
+        hashes = span_hashes(data, starts, ends, _CASELESS_VALUES)
         yield Words(first, data, starts, ends, hashes, np.searchsorted(starts, offsets))
 
 
