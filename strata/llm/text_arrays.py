@@ -23,11 +23,11 @@ LETTERS_AND_DIGITS = np.array([c >= 0x80 or chr(c).isalnum() for c in range(256)
 #: Everything but the space and the ASCII control characters from tab to carriage return.
 NOT_WHITE_SPACE = np.array([c != 0x20 and not 0x09 <= c <= 0x0D for c in range(256)])
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A") : ord("Z") + 1] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A") : ord("Z") + 1] += 32
 _BASE = 0x9E3779B97F4A7C15 | 1
 BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
-_CASELESS_VALUES = BYTE_VALUES[_LOWER]
+_CASELESS_VALUES = BYTE_VALUES[LOWER]
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -72,7 +72,7 @@ class Words:
 
     def text(self, first: int, last: int) -> str:
         """Words first to last - 1 in lower case with single spaces."""
-        parts = (_LOWER[self.data[s:e]].tobytes() for s, e in zip(self.starts[first:last], self.ends[first:last], strict=True))
+        parts = (LOWER[self.data[s:e]].tobytes() for s, e in zip(self.starts[first:last], self.ends[first:last], strict=True))
         return b" ".join(parts).decode("utf-8", "replace")
 
 
