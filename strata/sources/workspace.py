@@ -1,35 +1,44 @@
 """Shared storage for tables that jobs write and read back.
 
 Jobs write into the folder the cluster names in ``spark.checkpoint.dir``; it
-must be shared storage visible to every executor.  Only when the setting is
-missing on a local session does a fresh private folder take its place.
+must be shared storage visible to every executor.  Only a single-process local
+session without that setting gets a fresh private folder of its own.
 """
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for job outputs and checkpoints."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="strata-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+        root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     return root
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job``, unique across runs and drivers."""
-    return os.path.join(shared_root(spark), "strata", job, uuid.uuid4().hex)
+    return "/".join((shared_root(spark).rstrip("/"), "strata", job, uuid.uuid4().hex))
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
+
+    Later steps then read files that outlive any executor instead of computing
+    the plan again.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
