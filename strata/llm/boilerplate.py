@@ -66,7 +66,8 @@ def without_boilerplate(docs: DataFrame, id_col: str = "doc_id", site_col: str =
     lines = F.split(docs[text_col], "\n")
     kept = F.filter(lines, lambda line: (F.trim(line) == "") | ~F.array_contains("held_lines", F.xxhash64(line)))
     left = F.when(F.col("held_lines").isNotNull(), F.array_join(kept, "\n"))
-    joined = docs.join(held, same, "left").withColumn("removed_lines", left)
+    # one row per document with such lines: never small enough to broadcast for sure
+    joined = docs.join(held.hint("merge"), same, "left").withColumn("removed_lines", left)
     takes_out = F.octet_length("removed_lines") * 2 > F.octet_length(docs[text_col])
     removed = F.size(F.split(docs[text_col], "\n")) - F.size(F.split("removed_lines", "\n"))
     return joined.select(

@@ -196,4 +196,4 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str)
     found = benchmark_hits(docs, read_table(spark, root, "benchmark"))
     hit = found.where("contaminated").select(F.col("id").alias("hit_id"), F.col("print").alias("hit_print")).distinct()
     same = (docs["doc_id"] == F.col("hit_id")) & (F.xxhash64(docs["text"]) == F.col("hit_print"))
-    return docs.join(hit, same, "left_anti")
+    return docs.join(hit.hint("merge"), same, "left_anti")

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from strata.llm.text_arrays import LOWER, runs_of_documents
 from strata.sources.tables import read_table
@@ -141,12 +142,13 @@ def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return offsets[doc][:, None] + at, (at >= wanted[:, None]) & (at < size[doc][:, None]), doc
 
 
-def _predict(network: Network) -> Callable:
-    languages = np.array(network.languages)
+def _predict(network: Network, returned: list[str]) -> Callable:
+    """Add language and score to the ``returned`` columns of each batch."""
+    languages = np.array([*network.languages, UNDETERMINED])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            totals = np.zeros((batch.num_rows, len(languages)))
+            totals = np.zeros((batch.num_rows, len(languages) - 1))
             for first, data, offsets in runs_of_documents(batch.column("text"), 1 << 18):
                 places, counts, doc = _windows(data, offsets)
                 if not len(doc):
@@ -157,10 +159,11 @@ def _predict(network: Network) -> Callable:
                 by_window = np.einsum("twc,wt->wc", p, counts.astype(np.float32))
                 np.add.at(totals, first + doc, by_window)
             share = totals / np.maximum(totals.sum(1, keepdims=True), 1e-9)
-            best = share.argmax(1)
+            best = np.where(batch["lettered"].to_numpy(zero_copy_only=False), share.argmax(1), -1)
+            score = np.where(best < 0, 0.0, share.max(1))
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], batch["lettered"], pa.array(languages[best].tolist(), pa.string()), pa.array(share[np.arange(len(best)), best])],
-                ["id", "lettered", "language", "score"],
+                [*map(batch.column, returned), pa.array(languages[best].tolist(), pa.string()), pa.array(score)],
+                [*returned, "language", "score"],
             )
 
     return run
@@ -216,13 +219,7 @@ def languages(docs: DataFrame, network: Network | None, id_col: str = "doc_id",
     texts = docs.select(F.col(id_col).alias("id"), _lettered(F.col(text_col)).alias("lettered"), F.col(text_col).alias("text"))
     if network is None:
         return texts.select("id", F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
-    schema = f"id {texts.schema['id'].dataType.simpleString()}, lettered boolean, language string, score double"
-    found = texts.mapInArrow(_predict(network), schema)
-    return found.select(
-        "id",
-        F.when(F.col("lettered"), F.col("language")).otherwise(UNDETERMINED).alias("language"),
-        F.when(F.col("lettered"), F.col("score")).otherwise(0.0).alias("score"),
-    )
+    return texts.mapInArrow(_predict(network, ["id"]), f"id {texts.schema['id'].dataType.simpleString()}, language string, score double")
 
 
 def held_out(id_column: Column) -> Column:
@@ -240,8 +237,14 @@ def language_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def documents_with_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents whose language can be told; texts without letters go."""
+    """The documents whose language can be told; null texts and those without letters go."""
     network = train_network(docs.where(~held_out(F.col("doc_id"))))
-    told = languages(docs, network)
-    unknown = told.where(F.col("language") == UNDETERMINED).select(F.col("id").alias("unknown_id")).distinct()
-    return docs.join(unknown, docs["doc_id"] == F.col("unknown_id"), "left_anti")
+    if network is None:
+        return docs.where(_lettered(F.col("text")))
+    # names of their own keep the documents' columns apart from the prediction's
+    own = [f"column{i}" for i in range(len(docs.columns))]
+    plain = docs.toDF(*own)
+    text = F.col(own[docs.columns.index("text")])
+    schema = StructType([*plain.schema, StructField("language", StringType()), StructField("score", DoubleType())])
+    told = plain.withColumns({"lettered": _lettered(text), "text": text}).mapInArrow(_predict(network, own), schema)
+    return told.where(F.col("language") != UNDETERMINED).drop("language", "score").toDF(*docs.columns)
