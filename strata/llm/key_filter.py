@@ -7,9 +7,10 @@ are dropped by the join that follows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,3 +36,19 @@ def key_filter(keys: DataFrame, column: str) -> Callable[[np.ndarray], np.ndarra
         return (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
 
     return present
+
+
+def probable_rows(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in ``keys``.
+
+    Only the rest has to be shuffled for the join with ``keys``, which must
+    have a column of the same name.
+    """
+    present = key_filter(keys.select(F.xxhash64(key).alias("hash")), "hash")
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = batch.column("hash").to_numpy().view(np.uint64)
+            yield batch.drop_columns(["hash"]).filter(pa.array(present(hashes)))
+
+    return rows.withColumn("hash", F.xxhash64(key)).mapInArrow(run, rows.schema)

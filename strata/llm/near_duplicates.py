@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.arrow_groups import by_key
 from strata.llm.components import components
+from strata.llm.key_filter import probable_rows
 from strata.llm.text_arrays import NOT_WHITE_SPACE, shingles, words
 from strata.sources.tables import read_table
 from strata.sources.workspace import stored
@@ -243,7 +244,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     members = likely.select("node", F.col("component").alias("bucket")).unionByName(
         likely.select(F.col("component").alias("node"), F.col("component").alias("bucket")).distinct()
     )
-    links = _searched(_in_blocks(members).join(texts, "node"), _cluster_links(percent, width))
+    links = _searched(_in_blocks(members).join(probable_rows(texts, "node", members), "node"), _cluster_links(percent, width))
     groups = sets.join(components(links), "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     return found.join(groups, "digest", "left").select("node", "n_shingles", F.coalesce("component", "node").alias("component"))
 
@@ -267,4 +268,5 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) ->
     """One document of each near-duplicate group: the one with the smallest id."""
     found = near_duplicate_groups(docs)
     dropped = found.where("node <> component").select(F.col("node").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"] == F.col("dropped_id"), "left_anti")
+    # as many as there are copies: never small enough to broadcast for sure
+    return docs.join(dropped.hint("merge"), docs["doc_id"] == F.col("dropped_id"), "left_anti")
