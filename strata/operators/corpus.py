@@ -339,9 +339,7 @@ def missing_sources(refs: DataFrame, kept_refs: DataFrame, catalog: DataFrame) -
     undeclared = reads.filter(F.col("kind") == "external").join(declared, "physical_name", "left_anti").select(
         "project", "file_name", F.lit("undeclared source").alias("problem"), F.col("physical_name").alias("reference")
     )
-    written = kept_refs.filter((F.col("access") == "write") & (F.col("kind") == "internal")).select(
-        "project", "physical_name"
-    ).distinct()
+    written = kept_refs.filter(F.col("access") == "write").select("project", "physical_name").distinct()
     unwritten = reads.filter(F.col("kind") == "internal").join(written, ["project", "physical_name"], "left_anti").select(
         "project", "file_name", F.lit("missing model").alias("problem"), F.col("physical_name").alias("reference")
     )

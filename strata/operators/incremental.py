@@ -11,9 +11,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from ..sources.workspace import exists
 from .versions import latest_per_key
 
 
@@ -137,21 +139,31 @@ def _by_bucket(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
     return b.repartition(int(buckets), BUCKET)
 
 
+def _keep_layout(spark: SparkSession, path: str, buckets: int) -> None:
+    """Record a table's bucket count beside it, or refuse a count other than the recorded one."""
+    layout = path.rstrip("/") + "_layout"
+    if not exists(spark, layout + "/_SUCCESS"):
+        if exists(spark, path):
+            raise ValueError(f"the table at {path} has no recorded bucket count")
+        spark.range(1).select(F.lit(int(buckets)).alias("buckets")).write.mode("overwrite").parquet(layout)
+    recorded = spark.read.schema("buckets int").parquet(layout).first().buckets
+    if recorded != buckets:
+        raise ValueError(f"the table at {path} has {recorded} key buckets, not {buckets}")
+
+
+def _read_bucketed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A bucketed table with its bucket column; an empty one needs the schema."""
+    return spark.read.schema(StructType([*schema, StructField(BUCKET, IntegerType())])).parquet(path)
+
+
 def write_bucketed(df: DataFrame, path: str, keys: Sequence[str], buckets: int) -> DataFrame:
     """Store ``df`` (one row per key) partitioned by key bucket, replacing the table.
 
     Returns the stored rows without the bucket column.
     """
+    _keep_layout(df.sparkSession, path, buckets)
     _by_bucket(df, keys, buckets).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
-
-
-def _stored(spark, path: str) -> DataFrame | None:
-    """The rows stored at ``path``; None when nothing is stored there."""
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
+    return _read_bucketed(df.sparkSession, path, df.schema).select(*df.columns)
 
 
 def merge_buckets(
@@ -181,26 +193,24 @@ def merge_buckets(
     """
     spark = delta.sparkSession
     cols = delta.columns
-    if _stored(spark, staging) is None:
-        d = delta.withColumn(BUCKET, bucket_of(keys, buckets))
-        touched = sorted(r[0] for r in d.select(BUCKET).distinct().collect())
-        stored = _stored(spark, path)
-        if stored is None:
-            current = None
-        else:
-            current = stored.filter(F.col(BUCKET).isin(touched)).select(*cols)
-        if current is None:
+    _keep_layout(spark, path, buckets)
+    # a staging copy without its commit marker was never finished and is made again
+    if not exists(spark, staging.rstrip("/") + "/_SUCCESS"):
+        if not exists(spark, path):
             merged = latest_per_key(delta, keys, order, what="delta rows")
-        elif delta_wins:
-            merged = merge_latest(current, delta, keys, order)
         else:
-            merged = latest_per_key(current.unionByName(delta), keys, order, what="versions")
+            touched = [r[0] for r in delta.select(bucket_of(keys, buckets)).distinct().collect()]
+            current = _read_bucketed(spark, path, delta.schema).filter(F.col(BUCKET).isin(touched)).select(*cols)
+            if delta_wins:
+                merged = merge_latest(current, delta, keys, order)
+            else:
+                merged = latest_per_key(current.unionByName(delta), keys, order, what="versions")
         _by_bucket(merged, keys, buckets).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    staged = spark.read.parquet(staging)
     (
-        staged.write.mode("overwrite")
+        _read_bucketed(spark, staging, delta.schema)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(path)
     )
-    return spark.read.parquet(path).select(*cols)
+    return _read_bucketed(spark, path, delta.schema).select(*cols)

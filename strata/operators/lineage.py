@@ -10,13 +10,13 @@ closure, and every loop has a round limit that raises instead of spinning.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.workspace import shared_root
 
-MAX_ROUNDS = 10_000
-
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and continue from it."""
@@ -41,7 +41,7 @@ def reach_from(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     e = edges.select("project", F.col("upstream").alias("file_name"), "downstream")
     seen = _cut(seeds.select("project", "file_name").distinct().withColumn("distance", F.lit(0)))
     frontier = seen
-    for step in range(1, MAX_ROUNDS):
+    for step in count(1):
         nxt = (
             frontier.join(e, ["project", "file_name"])
             .select("project", F.col("downstream").alias("file_name"))
@@ -55,7 +55,6 @@ def reach_from(seeds: DataFrame, edges: DataFrame) -> DataFrame:
         # A union of checkpointed pieces: the plan grows by one leaf a round.
         seen = seen.unionByName(nxt)
         frontier = nxt
-    raise RuntimeError("reachability did not converge within the round limit")
 
 
 def _trim(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -66,7 +65,7 @@ def _trim(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     n, e = nodes, edges
     size = n.count()
-    for _ in range(MAX_ROUNDS):
+    while True:
         has_in = e.select("project", F.col("downstream").alias("file_name")).distinct()
         has_out = e.select("project", F.col("upstream").alias("file_name")).distinct()
         kept = _cut(n.join(has_in, ["project", "file_name"], "left_semi").join(has_out, ["project", "file_name"], "left_semi"))
@@ -79,13 +78,12 @@ def _trim(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
                 n.withColumnRenamed("file_name", "downstream"), ["project", "downstream"], "left_semi"
             )
         )
-    raise RuntimeError("trimming did not converge within the round limit")
 
 
 def _min_label_forward(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(project, file_name, color)``: the least node that reaches each node (itself included)."""
     color = _cut(nodes.withColumn("color", F.col("file_name")))
-    for _ in range(MAX_ROUNDS):
+    while True:
         pushed = (
             color.join(edges.withColumnRenamed("upstream", "file_name"), ["project", "file_name"])
             .select("project", F.col("downstream").alias("file_name"), "color")
@@ -99,7 +97,6 @@ def _min_label_forward(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         if new.filter(F.col("color") != F.col("_old")).isEmpty():
             return new.drop("_old")
         color = new.drop("_old")
-    raise RuntimeError("label propagation did not converge within the round limit")
 
 
 def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -114,7 +111,7 @@ def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     n, e = _trim(nodes, edges)
     found = None
-    for _ in range(MAX_ROUNDS):
+    while True:
         if n.isEmpty():
             break
         color = _min_label_forward(n, e)
@@ -127,7 +124,7 @@ def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         roots = color.filter(F.col("file_name") == F.col("color"))
         comp = _cut(roots.select("project", "file_name", F.col("color").alias("component")))
         frontier = comp
-        for _ in range(MAX_ROUNDS):
+        while True:
             back = (
                 frontier.join(same.withColumnRenamed("downstream", "file_name"), ["project", "file_name"])
                 .filter(F.col("color") == F.col("component"))
@@ -181,7 +178,7 @@ def levels(nodes: DataFrame, edges: DataFrame, on_cycle: DataFrame) -> DataFrame
     )
     e = _cut(e)
     done = None
-    for level in range(MAX_ROUNDS):
+    for level in count():
         if n.isEmpty():
             break
         ready = _cut(

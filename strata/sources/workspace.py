@@ -42,3 +42,10 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = run_folder(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``; errors of the storage are raised, not read as "no"."""
+    jvm = spark.sparkContext._jvm
+    location = jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location)

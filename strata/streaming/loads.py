@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..operators.incremental import merge_buckets
+from ..sources.workspace import exists
 from ..plans import models as m
 from ..sources.bronze import parse_call_lines
 
@@ -97,11 +98,10 @@ def upsert_stream(
 
 def _earlier_files(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """File names a table received in batches before ``batch_id``; None before its first write."""
-    try:
-        stored = spark.read.parquet(path)
-    except Exception:
+    if not exists(spark, path):
         return None
-    return stored.filter(F.col(BATCH) < batch_id).select("file_name").distinct()
+    # a table that has received only empty batches holds no file to take a schema from
+    return spark.read.schema(f"file_name string, {BATCH} long").parquet(path).filter(F.col(BATCH) < batch_id).select("file_name").distinct()
 
 
 def call_export_stream(
@@ -152,10 +152,9 @@ def call_export_stream(
 
 def _stored_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows stored at ``path``, or no rows when nothing was stored yet."""
-    try:
-        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-    except Exception:
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def stage_contract_rows(df: DataFrame) -> DataFrame:
