@@ -1,51 +1,32 @@
 """Preserved custom functions of the legacy SQL, made callable from Spark SQL models.
 
 A preserved function keeps its name and arguments, so migrated model SQL
-calls it unchanged.  Each is registered as a SQL function (``CREATE
-TEMPORARY FUNCTION ... RETURN``), whose body is an expression that Catalyst
-inlines into the calling query: it stays inside whole-stage code
-generation and runs in the executors with no Python.
+calls it unchanged.  Each is registered as a SQL function, whose body is an
+expression that Catalyst inlines into the calling query: it stays inside
+whole-stage code generation and runs in the executors with no Python.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pyspark.sql import SparkSession
 
+def preserved_definitions(definitions: DataFrame, registry: DataFrame) -> DataFrame:
+    """``name``, ``signature`` and ``body`` of the functions that the registry marks ``preserve``.
 
-@dataclass(frozen=True)
-class SqlFunction:
-    """A scalar SQL function: name, ``(name type, ...)`` parameters, return type and body."""
+    A definition of a function with another mark is left out: its calls are
+    rewritten, or Spark has the function already.
+    """
+    kept = registry.filter((F.col("kind") == "function") & (F.col("value") == "preserve")).select("name")
+    parameters = F.array_join(F.zip_with("param_names", "param_types", lambda n, t: F.concat_ws(" ", n, t)), ", ")
+    signature = F.concat("name", F.lit("("), parameters, F.lit(") RETURNS "), "return_type")
+    return definitions.join(kept, "name", "left_semi").select("name", signature.alias("signature"), "body")
 
-    name: str
-    params: str
-    returns: str
-    body: str
 
-    def ddl(self) -> str:
-        return f"CREATE OR REPLACE TEMPORARY FUNCTION {self.name}({self.params}) RETURNS {self.returns} RETURN {self.body}"
-
-
-# The preserved functions of the contract system's SQL, as SQL expressions.
-PRESERVED_FUNCTIONS = (
-    SqlFunction(
-        "CALC_NET_FEE",
-        "amount DECIMAL(14,2), rate_pct INT",
-        "DECIMAL(14,2)",
-        "CAST(ROUND(amount * (100 - rate_pct) / 100, 2) AS DECIMAL(14,2))",
-    ),
-    SqlFunction(
-        "FMT_PLATE",
-        "plate STRING, width INT",
-        "STRING",
-        "UPPER(LPAD(REGEXP_REPLACE(plate, '[^A-Za-z0-9]', ''), width, '0'))",
-    ),
-)
-
-
-def register_functions(spark: SparkSession, functions=PRESERVED_FUNCTIONS) -> list[str]:
-    """Register each function for this session; returns their names."""
-    for f in functions:
-        spark.sql(f.ddl())
-    return [f.name for f in functions]
+def register_functions(spark: SparkSession, preserved: DataFrame) -> list[str]:
+    """Register each preserved function for this session; returns their names."""
+    rows = preserved.orderBy("name").collect()
+    for row in rows:
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {row.signature} RETURN {row.body}")
+    return [row.name for row in rows]

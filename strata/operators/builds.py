@@ -14,8 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .dimensional import UNKNOWN_KEY
-from .lookup import small_side
+from .dimensional import key_or_unknown
 from .quality import check_unique, fail_if_any
 
 
@@ -32,15 +31,14 @@ class Lookup:
 def master_build(base: DataFrame, lookups: Sequence[Lookup], derived: Mapping[str, Column] | None = None) -> DataFrame:
     """Widen ``base`` through left lookups and add derived columns; no base row is lost.
 
-    Each lookup side is reduced to its key and the added columns and is
-    broadcast when its size is under the limit, so a model with 25 or more
-    lookups stays a chain of map-side joins over one scan of the base.
+    Each lookup side is reduced to its key and the added columns, so small
+    ones are broadcast and a model with 25 or more lookups stays a chain of
+    map-side joins over one scan of the base.
     """
     out = base
     for i, lk in enumerate(lookups):
         k = f"_lk{i}"
         side = lk.table.select(F.col(lk.key).alias(k), *[F.col(src).alias(dst) for dst, src in lk.columns.items()])
-        side = small_side(side)
         out = out.join(side, out[lk.on] == side[k], "left").drop(k)
     return out.withColumns(dict(derived or {}))
 
@@ -59,10 +57,7 @@ def fact_build(df: DataFrame, dimensions: Mapping[str, tuple[DataFrame, str]], m
     """
     out = df
     for name, (dim, col) in dimensions.items():
-        keys = dim.select(F.col(col).alias("_dk")).distinct()
-        out = out.join(keys, out[col] == keys["_dk"], "left").withColumn(
-            name, F.when(F.col("_dk").isNotNull(), F.col(col)).otherwise(F.lit(UNKNOWN_KEY)).cast("long")
-        ).drop("_dk")
+        out = key_or_unknown(out, col, dim.select(col), name)
     return out.select(*dimensions.keys(), *measures)
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .lookup import small_side
+from ..sources.workspace import stored
 
 FILE_KEY = ("project", "entity", "file_name")
 
@@ -37,7 +37,7 @@ VARIABLE = r"\$\{([A-Za-z0-9_.]+)\}"
 # A table read through a schema variable: ${VAR}.NAME.
 TABLE_READ = r"\$\{([A-Za-z0-9_.]+)\}\.([A-Za-z0-9_]+)"
 # A function call: an identifier followed by optional spaces and '('.
-CALL = r"([A-Za-z_][A-Za-z0-9_]*)\s*\("
+CALL = r"([A-Za-z_][A-Za-z0-9_]*) *\("
 # Keywords that may precede '(' without being a function call.
 NOT_FUNCTIONS = (
     "SELECT", "FROM", "WHERE", "AND", "OR", "NOT", "IN", "EXISTS", "AS", "ON",
@@ -54,7 +54,7 @@ def distinct_files(files: DataFrame) -> DataFrame:
 
 def exclude_files(files: DataFrame, exclusions: DataFrame) -> DataFrame:
     """Drop the files listed in ``exclusions``, matched on entity and file name together."""
-    ex = small_side(exclusions.select("entity", "file_name").distinct())
+    ex = exclusions.select("entity", "file_name").distinct()
     return files.join(ex, ["entity", "file_name"], "left_anti").select(*files.columns)
 
 
@@ -124,7 +124,7 @@ def variable_resolve(usage: DataFrame, registry: DataFrame) -> DataFrame:
     totals = per_file.groupBy("variable").agg(
         F.count(F.lit(1)).alias("files"), F.sum("uses").cast("long").alias("uses")
     )
-    reg = small_side(_registry_kinds(registry))
+    reg = _registry_kinds(registry)
     j = totals.join(reg, totals["variable"] == reg["name"], "left")
     k = F.col("kind")
     kind = (
@@ -143,41 +143,36 @@ def variable_resolve(usage: DataFrame, registry: DataFrame) -> DataFrame:
     return j.select("variable", kind.alias("kind"), value.alias("value"), F.col("files").cast("long"), "uses")
 
 
-# Registered names a variable is compared with in one projection; the
-# registry is configuration, far below this, and a larger one is refused.
-SUGGEST_CANDIDATE_LIMIT = 5_000
+# Registered names that one task compares a variable with at a time.
+NAMES_PER_BLOCK = 4096
 
 
 def variable_suggest(resolved: DataFrame, registry: DataFrame, k: int = 3) -> DataFrame:
     """For each unknown variable, the ``k`` nearest registered names.
 
     score = 1 - Levenshtein distance / the longer length; ties go to the
-    name first in binary order.  The registry's non-function names (a small
-    configuration table, size-checked) are taken as literals, and each
-    unknown variable's row scores every one of them and keeps the best
-    ``k``: one projection over the variables, with no join and no shuffle.
+    name first in binary order.  The registry's non-function names are held
+    in blocks; every unknown variable visits each block and leaves with its
+    best ``k`` there, so a variable costs ``k`` rows a block however many
+    names are registered.
     """
-    cand = registry.filter(F.col("kind") != "function").select("name").distinct()
-    names = [r[0] for r in cand.limit(SUGGEST_CANDIDATE_LIMIT + 1).collect()]
-    if len(names) > SUGGEST_CANDIDATE_LIMIT:
-        raise ValueError(f"more than {SUGGEST_CANDIDATE_LIMIT} registered names to compare with")
+    names = registry.filter((F.col("kind") != "function") & F.col("name").isNotNull()).select("name").distinct()
+    n_blocks = max(1, -(-names.count() // NAMES_PER_BLOCK))
+    blocks = stored(
+        names.groupBy(F.pmod(F.xxhash64("name"), F.lit(n_blocks)).alias("_block")).agg(F.collect_list("name").alias("_names")), "variable_suggest"
+    )
     unknown = resolved.filter(F.col("kind") == "unknown").select("variable").distinct()
-    if not names:
-        return unknown.limit(0).select(
-            "variable", F.lit(1).alias("rank"), F.lit(None).cast("string").alias("suggestion"), F.lit(0.0).alias("score")
-        )
+    visits = unknown.withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))))
     v = F.col("variable")
-    scored = F.array(
-        *[
-            F.struct(
-                (F.levenshtein(v, F.lit(n)).cast("double") / F.greatest(F.length(v), F.lit(len(n))).cast("double")).alias("d"),
-                F.lit(n).alias("suggestion"),
-            )
-            for n in names
-        ]
+    scored = F.transform(
+        "_names",
+        lambda n: F.struct(
+            (F.levenshtein(v, n).cast("double") / F.greatest(F.length(v), F.length(n)).cast("double")).alias("d"), n.alias("suggestion")
+        ),
     )
-    best = F.slice(F.array_sort(scored), 1, k)
-    return unknown.select("variable", F.posexplode(best).alias("_pos", "_s")).select(
+    near = visits.join(blocks, "_block").select("variable", F.slice(F.array_sort(scored), 1, k).alias("_near"))
+    best = near.groupBy("variable").agg(F.slice(F.array_sort(F.flatten(F.collect_list("_near"))), 1, k).alias("_best"))
+    return best.select("variable", F.posexplode("_best").alias("_pos", "_s")).select(
         "variable",
         (F.col("_pos") + 1).cast("int").alias("rank"),
         F.col("_s.suggestion").alias("suggestion"),
@@ -209,7 +204,7 @@ def table_refs(steps: DataFrame, registry: DataFrame) -> DataFrame:
         F.col("target_table").alias("table_name"),
     )
     refs = reads.unionByName(writes).distinct()
-    reg = small_side(_registry_kinds(registry).filter(F.col("kind").isin("external", "internal")))
+    reg = _registry_kinds(registry).filter(F.col("kind").isin("external", "internal"))
     j = refs.join(reg, refs["variable"] == reg["name"], "left")
     kind = F.coalesce(F.col("kind"), F.lit("unknown"))
     physical = (
@@ -247,7 +242,7 @@ def function_census(calls: DataFrame, registry: DataFrame) -> DataFrame:
     totals = per_file.groupBy("function").agg(
         F.sum("calls").cast("long").alias("calls"), F.count(F.lit(1)).cast("long").alias("files")
     )
-    cls = small_side(function_class(registry))
+    cls = function_class(registry)
     return totals.join(cls, "function", "left").select(
         "function", F.coalesce("class", F.lit("unknown")).alias("class"), "calls", "files"
     )
@@ -310,7 +305,7 @@ def materialization_advice(naming: DataFrame, refs: DataFrame, catalog: DataFram
     ext = refs.filter((F.col("access") == "read") & (F.col("kind") == "external")).select(
         "project", "file_name", "physical_name"
     ).distinct()
-    sizes = ext.join(small_side(catalog_names(catalog)), "physical_name").groupBy("project", "file_name").agg(
+    sizes = ext.join(catalog_names(catalog), "physical_name").groupBy("project", "file_name").agg(
         F.max("row_count").alias("source_rows")
     )
     j = models.join(sizes, ["project", "file_name"], "left")
@@ -335,7 +330,7 @@ def missing_sources(refs: DataFrame, kept_refs: DataFrame, catalog: DataFrame) -
         "project", "file_name", F.lit("unknown schema").alias("problem"),
         F.concat(F.lit("${"), F.col("variable"), F.lit("}."), F.col("table_name")).alias("reference"),
     )
-    declared = small_side(catalog_names(catalog).select("physical_name").distinct())
+    declared = catalog_names(catalog).select("physical_name").distinct()
     undeclared = reads.filter(F.col("kind") == "external").join(declared, "physical_name", "left_anti").select(
         "project", "file_name", F.lit("undeclared source").alias("problem"), F.col("physical_name").alias("reference")
     )

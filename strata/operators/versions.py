@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,6 +73,21 @@ def latest_per_key(
     return agg.select(chosen.alias("_r")).select(*[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
+def periods(df: DataFrame, key: str, value: str, changed: str, landed: str) -> DataFrame:
+    """The periods each key spent at each ``value``: key, value, ``valid_from``, ``valid_to``.
+
+    Versions follow each other by ``changed``, whatever order they landed in.
+    Of versions changed at the same time the last landed counts, then the one
+    with the greatest value (NULL lowest).  A run of versions with one value
+    is one period; it ends where the next begins, and the last has no end.
+    """
+    versions = df.groupBy(key, changed).agg(F.max(F.struct(landed, value)).alias("_v")).select(key, changed, f"_v.{value}")
+    in_order = Window.partitionBy(key).orderBy(changed)
+    before = versions.withColumn("_before", F.lag(F.struct(value)).over(in_order))
+    starts = before.filter(F.col("_before").isNull() | ~F.col(f"_before.{value}").eqNullSafe(F.col(value)))
+    return starts.select(key, value, F.col(changed).alias("valid_from"), F.lead(changed).over(in_order).alias("valid_to"))
+
+
 def landed_before(df: DataFrame, column: str, bound) -> DataFrame:
     """Rows landed strictly before ``bound`` (a pushed-down range filter)."""
     return df.filter(F.col(column) < F.lit(bound))

@@ -9,6 +9,7 @@ Each job takes ``(spark, root)`` and any number of projects at once.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 
 from ..operators import corpus as c
 from ..operators import lineage as g
-from ..functions.custom import PRESERVED_FUNCTIONS, register_functions
+from ..operators import rewrite
+from ..functions.custom import preserved_definitions, register_functions
+from ..functions.sql_model import sql_model
 from ..sources.sinks import write_table
 from ..sources.tables import read_table
-from ..sources.workspace import run_folder
+from ..sources.workspace import run_folder, stored
 
 
 def _files(spark: SparkSession, root: str) -> DataFrame:
@@ -57,7 +60,8 @@ def corpus_parse_job(spark: SparkSession, root: str, target: str | None = None)
 
 
 def _steps(spark: SparkSession, root: str) -> DataFrame:
-    return c.parse_steps(_files(spark, root))
+    """The steps of every file, parsed once and stored for all readers of a job."""
+    return stored(c.parse_steps(_files(spark, root)), "steps")
 
 
 def _stored_steps(spark: SparkSession, root: str, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -66,7 +70,7 @@ def _stored_steps(spark: SparkSession, root: str, folder: str) -> tuple[DataFram
     Jobs that read the steps several times parse the XML a single time; the
     kept files' steps are the stored steps semi-joined with the kept keys.
     """
-    steps = write_table(_steps(spark, root), os.path.join(folder, "steps"))
+    steps = write_table(c.parse_steps(_files(spark, root)), os.path.join(folder, "steps"))
     kept = _kept_files(spark, root).select(*c.FILE_KEY).distinct()
     return steps, steps.join(kept, list(c.FILE_KEY), "left_semi")
 
@@ -147,7 +151,7 @@ def _models_and_edges(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(models, edges, kept table references) of the kept files."""
     if kept_steps is None:
-        kept_steps = c.parse_steps(_kept_files(spark, root))
+        kept_steps = stored(c.parse_steps(_kept_files(spark, root)), "steps")
     refs = c.table_classify(c.table_refs(kept_steps, _registry(spark, root)))
     models = c.good_steps(kept_steps).select("project", "file_name").distinct()
     internal = refs.filter(F.col("kind") == "internal")
@@ -177,7 +181,11 @@ def lineage_levels(spark: SparkSession, root: str) -> DataFrame:
 
 def lineage_impact(spark: SparkSession, root: str) -> DataFrame:
     """Models downstream of models reading an undeclared source, with distances."""
-    models, edges, refs = _models_and_edges(spark, root)
+    return _impact(spark, root)
+
+
+def _impact(spark: SparkSession, root: str, kept_steps: DataFrame | None = None) -> DataFrame:
+    models, edges, refs = _models_and_edges(spark, root, kept_steps)
     problems = c.missing_sources(refs, refs, read_table(spark, root, "source_catalog"))
     seeds = problems.filter(F.col("problem") == "undeclared source").select("project", "file_name").distinct()
     seeds = seeds.join(models, ["project", "file_name"], "left_semi")
@@ -319,39 +327,100 @@ def migration_readiness(spark: SparkSession, root: str, target: str | None = Non
     return write_table(out, os.path.join(target, "validation_report"))
 
 
+# Manual materializations of the example generation run, by entity, and the time its models were last built.
+MATERIALIZATION_OVERRIDES = {"dim_branch": "view", "fact_quote": "table"}
+MODELS_BUILT_AT = dt.datetime(2025, 7, 1)
+
+
+def model_generation_job(
+    spark: SparkSession,
+    root: str,
+    target: str | None = None,
+    overrides: dict[str, str] = MATERIALIZATION_OVERRIDES,
+    built_at: dt.datetime = MODELS_BUILT_AT,
+) -> DataFrame:
+    """Generate stage: which models to create and how to materialize each, stored as a report.
+
+    Shared models that exist already (their file is older than ``built_at``)
+    are reused.  Models on a cycle, below a missing source or without a
+    materialization are named as such and not created.
+    """
+    target = target or run_folder(spark, "model_generation_job")
+    kept = _kept_files(spark, root)
+    all_steps, steps = _stored_steps(spark, root, target)
+    key = ["project", "file_name"]
+    models, edges, _ = _models_and_edges(spark, root, steps)
+    edges = g._cut(edges)
+    levels = g.levels(models, edges, g.cycle_edges(edges))
+    refs = c.table_refs(all_steps, _registry(spark, root))
+    advice = c.materialization_advice(c.model_naming(_files(spark, root)), refs, read_table(spark, root, "source_catalog"))
+    planned = rewrite.planned_materialization(levels.join(advice, key), kept, overrides)
+
+    older = _files(spark, root).filter(F.col("modified_at") < F.lit(built_at).cast("timestamp_ntz"))
+    name = ["project", "model_name"]
+    shared = c.shared_models(c.model_naming(kept)).select(*name)
+    reusable = c.model_naming(older).select(*name).distinct().join(shared, name, "left_semi").withColumn("_exists", F.lit(True))
+    blocked = _impact(spark, root, steps).select(*key).distinct().withColumn("_blocked", F.lit(True))
+    action = (
+        F.when(F.col("_exists"), "reuse")
+        .when(F.col("level").isNull(), "cyclic")
+        .when(F.col("_blocked"), "blocked")
+        .when(F.col("materialization") == "undecided", "undecided")
+        .otherwise("create")
+    )
+    report = planned.join(reusable, name, "left").join(blocked, key, "left").select(
+        *key, "model_name", "layer", "level", "materialization", "overridden", action.alias("action")
+    )
+    return write_table(report, os.path.join(target, "generation_report"))
+
+
+def sql_translation_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Translate stage: the kept files' SQL with physical names, values and label joins, stored."""
+    target = target or run_folder(spark, "sql_translation_job")
+    steps = corpus_parse_job(spark, root, os.path.join(target, "parsed"))
+    return write_table(rewrite.translate_sql(steps, _registry(spark, root)), os.path.join(target, "translated_sql"))
+
+
+def missing_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Columns that the ETL SQL reads but the declared source tables don't have."""
+    steps = c.parse_steps(_files(spark, root))
+    return rewrite.missing_columns(steps, _registry(spark, root), read_table(spark, root, "source_catalog"))
+
+
+def _preserved(spark: SparkSession, root: str) -> DataFrame:
+    return preserved_definitions(read_table(spark, root, "function_definitions"), _registry(spark, root))
+
+
 def preserved_function(spark: SparkSession, root: str) -> DataFrame:
     """Register the preserved functions and report where the ETL SQL calls them.
 
-    One row per function the registry marks ``preserve``: its calls and
-    files in the corpus, the signature it is registered with, and whether a
-    SQL model can call it (NULL signature and false when no definition is
-    known).  The call counts come from the function census of the corpus.
+    One row per function the registry marks ``preserve``: its calls and files
+    in the corpus and the signature it is registered with, NULL when it has no
+    definition and models that call it can't run yet.
     """
-    names = register_functions(spark)
-    defined = spark.createDataFrame(
-        [(f.name, f"{f.name}({f.params}) RETURNS {f.returns}") for f in PRESERVED_FUNCTIONS],
-        "function string, signature string",
-    )
-    reg = _registry(spark, root)
-    preserved = reg.filter((F.col("kind") == "function") & (F.col("value") == "preserve")).select(F.col("name").alias("function"))
-    census = c.function_census(c.function_calls(_steps(spark, root)), reg).select("function", "calls", "files")
-    callable_ = spark.sql(
-        "SELECT " + ", ".join(f"{n}(NULL, NULL) IS NULL AS `{n}`" for n in names)
-    ).select(F.explode(F.map_from_arrays(F.array(*[F.lit(n) for n in names]), F.array(*[F.col(f"`{n}`") for n in names]))).alias("function", "callable"))
+    preserved = _preserved(spark, root)
+    register_functions(spark, preserved)
+    census = c.function_census(c.function_calls(_steps(spark, root)), _registry(spark, root))
+    marked = c.function_class(_registry(spark, root)).filter(F.col("class") == "preserve").select("function")
     return (
-        preserved.join(census, "function", "left")
-        .join(defined, "function", "left")
-        .join(callable_, "function", "left")
-        .select(
-            "function",
-            F.coalesce("calls", F.lit(0)).cast("long").alias("calls"),
-            F.coalesce("files", F.lit(0)).cast("long").alias("files"),
-            "signature",
-            F.coalesce("callable", F.lit(False)).alias("callable"),
-        )
+        marked.join(census.drop("class"), "function", "left")
+        .join(preserved.withColumnRenamed("name", "function"), "function", "left")
+        .select("function", F.coalesce("calls", F.lit(0)).alias("calls"), F.coalesce("files", F.lit(0)).alias("files"), "signature")
     )
 
 
+VEHICLE_FEES_MODEL = """
+select vehicle_id, contract_id, FMT_PLATE(plate, 4) plate, CALC_NET_FEE(dealer_fee, :discount) net_fee, process_date
+from vehicles
+"""
+
+
+def vehicle_fees(spark: SparkSession, root: str, discount: int = 4) -> DataFrame:
+    """Plate and net dealer fee of every vehicle record, by the preserved functions."""
+    register_functions(spark, _preserved(spark, root))
+    return sql_model(spark, VEHICLE_FEES_MODEL, {"vehicles": read_table(spark, root, "vehicles")}, {"discount": discount})
+
+
 # ---------------------------------------------------------------- reference SQL
 
 EXCLUDE_FILES_SQL = """
@@ -374,3 +443,10 @@ select project, model_name, count(distinct entity) entities, string_agg(distinct
 from ({_NAMING.format(files="(" + EXCLUDE_FILES_SQL + ")")})
 group by project, model_name having count(distinct entity) >= 2
 """
+
+VEHICLE_FEES_SQL = """
+with v as (select *, upper(replace(replace(plate, ' ', ''), '-', '')) p from vehicles)
+select vehicle_id, contract_id, substr(p, 1, 4) || '-' || substr(p, 5) plate, cast(round(dealer_fee * 96 * 0.01, 2) as decimal(14,2)) net_fee,
+  process_date
+from v
+"""

@@ -9,15 +9,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.clean import clean_text, decimal_from_text, lower_clean, stage_columns, upper_clean
 from ..operators.dimensional import date_dimension, date_key, date_span, first_per_key, key_or_unknown
 from ..operators.translate import enum_translations
 from ..operators.versions import latest_per_key
-from ..operators.lookup import small_side
 from ..sources.bronze import ACCEPTED_COLUMNS, accepted_calls, parse_call_lines
+from ..sources.workspace import stored
 
 CONTRACT_VERSION = ("updated_at", "process_date")
 CUSTOMER_VERSION = ("updated_at", "process_date")
@@ -118,20 +118,23 @@ def master_from_staged(
     """The contract master from the staged contracts and customers.
 
     A status code with several English labels gives one row per label; rows
-    are never dropped (all lookups are left joins).  The product and status
-    label tables hold one row per code of the fixed code tables and are
-    broadcast after a size check; the customer side is joined by key, so
-    the planner shuffles or broadcasts it by its measured size.
+    are never dropped (all lookups are left joins).  The current customers
+    and the status labels are stored first: the planner then knows their size
+    when it chooses a join, and can split a customer with very many contracts.
     """
     c = current_contracts(staged_contracts)
-    cust = current_customers(staged_customers).select(
-        F.col("customer_id").alias("_cid"), F.col("full_name").alias("customer_name"), F.col("segment").alias("customer_segment")
+    cust = stored(
+        current_customers(staged_customers).select(
+            F.col("customer_id").alias("_cid"), F.col("full_name").alias("customer_name"), F.col("segment").alias("customer_segment")
+        ),
+        "lookups",
     )
-    prod = small_side(product_labels(code_labels))
-    status = small_side(
+    prod = product_labels(code_labels)
+    status = stored(
         enum_translations(enums, strings, languages, 4).select(
             F.col("sysenumeration_id").alias("_sid"), F.col("description_ml").alias("status_label")
-        )
+        ),
+        "lookups",
     )
     j = (
         c.join(cust, c["customer_id"] == cust["_cid"], "left")
@@ -244,7 +247,7 @@ def contract_product_labels(contracts: DataFrame, code_labels: DataFrame) -> Dat
     customer and status lookups, which do not change it.
     """
     c = current_contracts(stg_contracts(contracts)).select("contract_id", "product_code")
-    prod = small_side(product_labels(code_labels))
+    prod = product_labels(code_labels)
     return c.join(prod, c["product_code"] == prod["code"], "left").select("contract_id", "product_label")
 
 
@@ -253,16 +256,73 @@ def payments_by_product_year(fact: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``labels`` holds one product label per contract; a payment whose
     contract is unknown (-1) or has no label falls in the NULL label group.
+    Payments are totalled per contract and year before labels are attached, so
+    the join sees one row for each, not one per payment.
     """
-    j = fact.join(labels, fact["contract_key"] == labels["contract_id"], "left")
-    return j.groupBy(
-        (F.col("due_date_key") / 10000).cast("int").alias("due_year"),
-        F.when(F.col("contract_key") != -1, F.col("product_label")).alias("product_label"),
-    ).agg(
+    totals = fact.groupBy("contract_key", (F.col("due_date_key") / 10000).cast("int").alias("due_year")).agg(
         F.count(F.lit(1)).alias("payments"),
         F.sum(F.col("amount").cast("decimal(24,2)")).cast("decimal(24,2)").alias("amount_total"),
         F.count("paid_at").alias("paid"),
     )
+    known = F.when(totals["contract_key"] != -1, totals["contract_key"])
+    return (
+        totals.join(labels, known == labels["contract_id"], "left")
+        .groupBy("due_year", "product_label")
+        .agg(
+            F.sum("payments").alias("payments"),
+            F.sum("amount_total").cast("decimal(24,2)").alias("amount_total"),
+            F.sum("paid").alias("paid"),
+        )
+    )
+
+
+def _month_number(date_key: Column) -> Column:
+    """Months since year 0 of a ``yyyyMMdd`` key."""
+    month = F.floor(date_key / 100)
+    return (F.floor(month / 100) * 12 + month % 100 - 1).cast("int")
+
+
+def contract_balances(fact: DataFrame) -> DataFrame:
+    """What each contract had due, had paid and had open at every month end, by currency.
+
+    ``fact`` is a stored payment fact.  A contract's months run from its first
+    due month in the currency to the last due month of the whole fact.  Amounts
+    are totalled per month first; each month's running totals then hold until
+    the next month with payments, which fills the months between without a join
+    to a calendar.  A contract with very many payments costs one row a month.
+    """
+    last = fact.agg(F.max(_month_number(F.col("due_date_key")))).first()[0]
+    zero = F.lit(0).cast("decimal(14,2)")
+    amount = F.coalesce("amount", zero)
+    moves = F.array(
+        F.struct(_month_number(F.col("due_date_key")).alias("month"), amount.alias("due"), zero.alias("paid"), F.lit(True).alias("is_due")),
+        F.struct(_month_number(date_key("paid_at")).alias("month"), zero.alias("due"), amount.alias("paid"), F.lit(False).alias("is_due")),
+    )
+    pair = ["contract_key", "currency"]
+    months = (
+        fact.filter("contract_key <> -1")
+        .select(*pair, F.inline(moves))
+        .filter(F.col("month").isNotNull())
+        .groupBy(*pair, "month")
+        .agg(F.sum("due").alias("due"), F.sum("paid").alias("paid"), F.bool_or("is_due").alias("is_due"))
+    )
+    whole, in_order = Window.partitionBy(*pair), Window.partitionBy(*pair).orderBy("month")
+    running = months.select(
+        *pair,
+        F.greatest("month", F.min(F.when(F.col("is_due"), F.col("month"))).over(whole)).alias("first"),
+        F.least(F.lead("month", 1, 1 << 30).over(in_order) - 1, F.lit(last)).alias("last"),
+        F.count_if("is_due").over(whole).alias("due_months"),
+        F.sum("due").over(in_order).cast("decimal(24,2)").alias("due_total"),
+        F.sum("paid").over(in_order).cast("decimal(24,2)").alias("paid_total"),
+    )
+    filled = running.filter("due_months > 0 and first <= last").withColumn("month", F.explode(F.sequence("first", "last")))
+    return filled.select(
+        *pair,
+        F.last_day(F.make_date(F.floor(F.col("month") / 12).cast("int"), F.col("month") % 12 + 1, F.lit(1))).alias("month_end"),
+        "due_total",
+        "paid_total",
+        (F.col("due_total") - F.col("paid_total")).cast("decimal(24,2)").alias("open_amount"),
+    )
 
 
 def overdue_by_contract(fact: DataFrame, as_of: dt.date) -> DataFrame:

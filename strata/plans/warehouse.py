@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,11 @@ from pyspark.sql import functions as F
 from ..operators.incremental import audit_columns, merge_buckets, write_bucketed
 from ..operators.quality import Check, check_accepted_values, check_not_null, check_relationships, check_unique
 from ..operators.quality import failing_rows, quality_report
+from ..operators.versions import periods
 from ..sources.bronze import parse_call_lines
 from ..sources.sinks import overwrite_partitions, register_view, write_table
 from ..sources.tables import read_table
-from ..sources.workspace import run_folder
+from ..sources.workspace import run_folder, stored
 from . import models as m
 
 # The example run of the landing jobs: its id and start time.
@@ -154,6 +156,18 @@ def fact_payment(spark: SparkSession, root: str, target: str | None = None) -> D
     return stored.drop("due_month")
 
 
+def fact_contract_balance(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Month-end balances of every contract, stored beside the payment fact they come from."""
+    target = target or run_folder(spark, "fact_contract_balance")
+    fact = fact_payment(spark, root, os.path.join(target, "fact_payment"))
+    return write_table(m.contract_balances(fact), os.path.join(target, "fact_contract_balance"))
+
+
+def contract_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """The periods each contract spent in each status, from all delivered versions."""
+    return periods(_t(spark, root, "contract_extracts"), "contract_id", "status_enum", "updated_at", "process_date")
+
+
 def fact_call(spark: SparkSession, root: str) -> DataFrame:
     """The call fact: one row per landed call id."""
     return m.fact_call(_t(spark, root, "call_log_lines"), _t(spark, root, "customer_extracts"))
@@ -327,30 +341,108 @@ def materialization_of(layer: str, rows: int) -> str:
     return "incremental" if layer == "fact" else "table"
 
 
-def warehouse_run(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Build every model in dependency order and report what was built.
+# Key of each fact, and the hash buckets it is stored in for later incremental loads.
+FACT_KEYS = {"fact_payment": "payment_id", "fact_call": "call_id"}
+FACT_BUCKETS = 16
 
-    Staging models become views unless they exceed the row limit; masters
-    and dimensions are stored tables; facts are stored and later loaded
-    incrementally.  A failing model raises and stops the run there.
+
+def _run_models(spark: SparkSession, root: str, target: str, load_fact: Callable) -> DataFrame:
+    """Build every model in dependency order; ``load_fact(name, built)`` stores a fact.
+
+    Returns model, layer, materialization, row count and the rows that
+    ``load_fact`` inserted and updated.  A failing model raises and stops the
+    run there.
     """
-    target = target or run_folder(spark, "warehouse_run")
     built: dict[str, DataFrame] = {}
     report = []
     for name in dependency_order(MODEL_INPUTS):
-        df = _build(spark, root, name, built)
-        layer = layer_of(name)
-        if layer == "staging":
+        layer, inserted, updated = layer_of(name), None, None
+        if layer == "fact":
+            df, inserted, updated = load_fact(name, built)
             rows = df.count()
             how = materialization_of(layer, rows)
-            df = write_table(df, os.path.join(target, name)) if how == "table" else register_view(df, name)
         else:
-            how = materialization_of(layer, 0)
-            df = write_table(df, os.path.join(target, name))
-            rows = df.count()
+            df = _build(spark, root, name, built)
+            if layer == "staging":
+                rows = df.count()
+                how = materialization_of(layer, rows)
+                df = write_table(df, os.path.join(target, name)) if how == "table" else register_view(df, name)
+            else:
+                how = materialization_of(layer, 0)
+                df = write_table(df, os.path.join(target, name))
+                rows = df.count()
         built[name] = df
-        report.append((name, layer, how, rows))
-    return spark.createDataFrame(report, "model string, layer string, materialization string, row_count bigint")
+        report.append((name, layer, how, rows, inserted, updated))
+    schema = "model string, layer string, materialization string, row_count bigint, inserted bigint, updated bigint"
+    return spark.createDataFrame(report, schema)
+
+
+def warehouse_run(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Build every model in dependency order and report what was built.
+
+    Staging models become views unless they exceed the row limit; masters
+    and dimensions are stored tables; facts are stored in full, in key buckets
+    that ``warehouse_rerun`` loads incrementally.
+    """
+    target = target or run_folder(spark, "warehouse_run")
+
+    def load_fact(name: str, built: dict[str, DataFrame]) -> tuple[DataFrame, None, None]:
+        fact = _build(spark, root, name, built)
+        return write_bucketed(fact, os.path.join(target, name), [FACT_KEYS[name]], FACT_BUCKETS), None, None
+
+    return _run_models(spark, root, target, load_fact).drop("inserted", "updated")
+
+
+def warehouse_rerun(spark: SparkSession, root: str, target: str, landed_from: dt.datetime, files_from: str) -> DataFrame:
+    """Run the warehouse of ``target`` again after another landing into ``root``.
+
+    The landing's rows have a ``process_date`` from ``landed_from`` on, its
+    call exports a file name from ``files_from`` on.  Facts are not rebuilt:
+    only payments and calls that the landing delivers, or whose contract or
+    customer it makes known, are built again, and those that differ from the
+    stored row are merged.  Repeating a rerun changes nothing.
+
+    Reports as ``warehouse_run`` does, with the rows inserted and updated in each fact.
+    """
+
+    def arrived(table: str, key: str, model: str) -> DataFrame:
+        """Keys that the earlier run's model doesn't hold; stored, since this run replaces the model."""
+        before = spark.read.parquet(os.path.join(target, model)).select(key)
+        return stored(_t(spark, root, table).select(key).distinct().join(before, key, "left_anti"), "arrived")
+
+    contracts = arrived("contract_extracts", "contract_id", "mas_contracts")
+    customers = arrived("customer_extracts", "customer_id", "dim_customer")
+
+    def touched(name: str, built: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """The fact's staging model, reduced to every row of the keys to build again."""
+        staging, fresh, parents = {
+            "fact_payment": (
+                "stg_payments",
+                ~F.coalesce(F.col("process_date") < F.lit(landed_from), F.lit(False)),
+                (("contract_id", contracts), ("customer_id", customers)),
+            ),
+            "fact_call": ("stg_calls", F.col("file_name") >= F.lit(files_from), (("customer_ref", customers),)),
+        }[name]
+        rows, key = built[staging], FACT_KEYS[name]
+        keys = rows.filter(fresh).select(key)
+        for column, parent in parents:
+            keys = keys.unionByName(rows.join(parent.toDF(column), column, "left_semi").select(key))
+        return built | {staging: rows.join(stored(keys.distinct(), "touched"), key, "left_semi")}
+
+    def load_fact(name: str, built: dict[str, DataFrame]) -> tuple[DataFrame, int, int]:
+        path, key = os.path.join(target, name), FACT_KEYS[name]
+        fact = _build(spark, root, name, touched(name, built))
+        before = spark.read.parquet(path).select(F.col(key).alias("_key"), F.struct(*fact.columns).alias("_before"))
+        row = F.struct(*[fact[c] for c in fact.columns])
+        compared = fact.join(before, fact[key] == before["_key"], "left").filter(~row.eqNullSafe(F.col("_before")))
+        changed = stored(compared.select(*fact.columns, F.col("_key").isNull().alias("_new")), "changed")
+        inserted, updated = changed.agg(F.count_if("_new"), F.count_if(~F.col("_new"))).first()
+        staging = os.path.join(run_folder(spark, "warehouse_rerun"), name)
+        # a key has one changed row, so any column orders them
+        merged = merge_buckets(changed.drop("_new"), path, staging, [key], [key], buckets=FACT_BUCKETS)
+        return merged, inserted, updated
+
+    return _run_models(spark, root, target, load_fact)
 
 
 # The warehouse's data tests, as (test, model, column) with their parameters.
@@ -535,6 +627,29 @@ from ({FACT_PAYMENT_SQL}) where paid_at is null and due_date_key < 20260101
 group by contract_key
 """
 
+CONTRACT_STATUS_HISTORY_SQL = """
+with v as (select contract_id, updated_at, status_enum from contract_extracts qualify row_number() over
+             (partition by contract_id, updated_at order by process_date desc nulls last, status_enum desc nulls last) = 1),
+     s as (select *, lag(status_enum) over w before, row_number() over w n from v
+           window w as (partition by contract_id order by updated_at nulls first))
+select contract_id, status_enum, updated_at valid_from,
+  lead(updated_at) over (partition by contract_id order by updated_at nulls first) valid_to
+from s where n = 1 or status_enum is distinct from before
+"""
+
+FACT_CONTRACT_BALANCE_SQL = f"""
+with f as (select contract_key, currency, coalesce(amount, 0) amount, last_day(cast(paid_at as date)) paid,
+             last_day(strptime(cast(due_date_key as varchar), '%Y%m%d')) due from ({FACT_PAYMENT_SQL})),
+     spans as (select contract_key, currency, min(due) first_due from f where contract_key <> -1 group by all),
+     months as (select contract_key, currency, last_day(unnest(generate_series(
+                  date_trunc('month', first_due)::timestamp, (select max(due) from f)::timestamp, interval 1 month))) month_end from spans),
+     t as (select m.contract_key, m.currency, m.month_end,
+             coalesce(sum(amount) filter (where due <= month_end), 0) due_total,
+             coalesce(sum(amount) filter (where paid <= month_end), 0) paid_total
+           from months m join f on f.contract_key = m.contract_key and f.currency is not distinct from m.currency group by all)
+select contract_key, currency, month_end, due_total, paid_total, due_total - paid_total open_amount from t
+"""
+
 LATE_LANDINGS_SQL = "\nunion all\n".join(
     f"""select '{t}' table_name, strftime(process_date, '%Y-%m') landing_month, count(*) versions,
   count(*) filter (where epoch_us(process_date - updated_at) / 86400000000.0 > 30) late_versions,
