@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from strata.plans import migration
 from strata.plans import warehouse as w
 
 from .sql_compare import assert_same_rows, connect
@@ -24,6 +25,9 @@ CASES = [
     (w.warehouse_tests, w.WAREHOUSE_TESTS_SQL),
     (w.overdue_by_contract, w.OVERDUE_BY_CONTRACT_SQL),
     (w.late_landings, w.LATE_LANDINGS_SQL),
+    (w.contract_status_history, w.CONTRACT_STATUS_HISTORY_SQL),
+    (w.fact_contract_balance, w.FACT_CONTRACT_BALANCE_SQL),
+    (migration.vehicle_fees, migration.VEHICLE_FEES_SQL),
 ]
 
 
@@ -32,7 +36,10 @@ def test_matches_sql(spark, sf, job, sql):
     assert_same_rows(job(spark, sf), connect(sf), sql)
 
 
-TIED = (w.master_contracts, w.dim_customer, w.fact_payment, w.payments_by_product_year, w.warehouse_tests, w.overdue_by_contract)
+TIED = (
+    w.master_contracts, w.dim_customer, w.fact_payment, w.payments_by_product_year, w.warehouse_tests, w.overdue_by_contract,
+    w.fact_contract_balance,
+)
 ODD_CASES = [c for c in CASES if c[0] not in TIED]
 
 
