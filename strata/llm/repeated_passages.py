@@ -5,7 +5,8 @@ begins where the hash is smaller than everywhere within ``REACH`` bytes, so the
 same passage is cut in the same places wherever it stands and whatever was
 inserted before it.  Chunks are deduplicated by digest.  Neighbouring repeated
 chunks of a document join into a passage, and passages of at least ``SHORTEST``
-bytes are reported; shorter ones are common phrases.
+bytes are reported; shorter ones are common phrases.  A passage is split where
+one document is the first to hold a part of it and another the rest.
 """
 
 from __future__ import annotations
@@ -99,7 +100,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Returns ``id``, ``start`` and ``end`` (bytes of the UTF-8 text, end
     exclusive) and ``first``, whether the passage stands nowhere in a document
-    of smaller id, so that a corpus without the others still holds it.  Ids are
+    of smaller id, so that a corpus without the others still holds it.  Passages
+    that differ in ``first`` may adjoin; together they are long enough.  Ids are
     unique bigints; rows without one are ignored, and rows that repeat an id
     count as one document.  Null, empty and short texts hold passages only if
     they are equal as a whole and long enough.  Other columns are ignored.
@@ -116,13 +118,17 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     )
     found = texts.mapInArrow(_chunks(key_filter(repeated, "digest")), schema).join(repeated, "digest")
     in_order = Window.partitionBy("id").orderBy("start")
-    joined = found.withColumn("breaks", (F.col("start") != F.lag("end", 1, -1).over(in_order)).cast("int"))
+    breaks = (F.col("start") != F.lag("end", 1, -1).over(in_order)).cast("int")
+    turns = F.coalesce(F.col("first") != F.lag("first").over(in_order), F.lit(False)).cast("int")
+    joined = found.withColumn("first", F.col("id") == F.col("first_id")).withColumn("breaks", breaks).withColumn("turns", turns)
     return (
         joined.withColumn("passage", F.sum("breaks").over(in_order))
-        .groupBy("id", "passage")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.bool_and(F.col("id") == F.col("first_id")).alias("first"))
-        .where(F.col("end") - F.col("start") >= SHORTEST)
-        .drop("passage")
+        .withColumn("part", F.sum("turns").over(in_order))
+        .groupBy("id", "passage", "part")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.first("first").alias("first"))
+        .withColumn("whole", F.sum(F.col("end") - F.col("start")).over(Window.partitionBy("id", "passage")))
+        .where(F.col("whole") >= SHORTEST)
+        .select("id", "start", "end", "first")
     )
 
 
