@@ -58,11 +58,23 @@ NOTICES = {
     "cc-by": "This work is licensed under a Creative Commons Attribution International License",
 }
 
+#: Short statements that put a work under a license.  A block must hold all their words.
+STATEMENTS = {
+    "gpl": "under the GNU General Public License",
+    "bsd": "under the BSD License",
+    "mpl-2": "under the Mozilla Public License 2",
+}
+
 
 def _distinct(text: str) -> list[str]:
     return list(dict.fromkeys(w for w in re.split(_SEPARATORS, text.lower()) if w))
 
 
+#: Label, distinct words and the number of them that a block must hold, for every notice and statement.
+TEMPLATES = [(label, _distinct(text), math.ceil(CONTAINMENT * len(_distinct(text)))) for label, text in NOTICES.items()] + [
+    (label, _distinct(text), len(_distinct(text))) for label, text in STATEMENTS.items()
+]
+
 #: Words that a block needs to match the longest notice, with as many around them.
 BLOCK = max(len(re.split(_SEPARATORS, text)) for text in NOTICES.values())
 
@@ -84,8 +96,7 @@ def _starts(words: Column, phrase: str) -> Column:
 
 def _scanned(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Word counts, phrase positions and notice words per document; all words only where a notice may be."""
-    notices = {label: _distinct(text) for label, text in NOTICES.items()}
-    vocabulary = sorted({w for text in [*NOTICES.values(), *PHRASES] for w in _distinct(text)})
+    vocabulary = sorted({w for _, own, _ in TEMPLATES for w in own} | {w for text in PHRASES for w in _distinct(text)})
     found = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("print"), _words(F.col(text_col)).alias("words"))
     found = found.withColumn("known", F.array_intersect("words", _literals(vocabulary)))
 
@@ -94,7 +105,7 @@ def _scanned(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         named = F.transform(_starts(F.col("words"), phrase), lambda i: F.struct(i.cast("long").alias("at"), F.lit(label).alias("label")))
         return F.when(there, named).otherwise(F.array().cast("array<struct<at:bigint,label:string>>"))
 
-    enough = [F.size(F.array_intersect("known", _literals(own))) >= math.ceil(CONTAINMENT * len(own)) for own in notices.values()]
+    enough = [F.size(F.array_intersect("known", _literals(own))) >= need for _, own, need in TEMPLATES]
     return found.select(
         "id",
         "print",
@@ -112,9 +123,8 @@ def _matches(scanned: DataFrame) -> DataFrame:
     counts = dict(scanned.select(F.explode("known").alias("word")).groupBy("word").count().collect())
     order = sorted(counts, key=lambda w: (counts[w], w))
     rows = []
-    for label, text in NOTICES.items():
-        own = sorted(_distinct(text), key=lambda w: (counts.get(w, 0), w))
-        need = math.ceil(CONTAINMENT * len(own))
+    for label, words, need in TEMPLATES:
+        own = sorted(words, key=lambda w: (counts.get(w, 0), w))
         rows += [(word, label, own, need, len(own) - place) for place, word in enumerate(own[: len(own) - need + 1])]
     prefixes = spark.createDataFrame(rows, "word string, label string, notice array<string>, need int, notice_left int")
 
@@ -146,7 +156,8 @@ def license_mentions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Returns one row per row of ``docs``: ``id``, ``n_words``, ``places`` (word
     position and label of every phrase in ``PHRASES``), ``notices`` (first word
-    of the block, label and containment of every match with ``NOTICES``).  Null
+    of the block, label and containment of every match with ``NOTICES`` or
+    ``STATEMENTS``).  Null
     and empty texts have no words and no matches; rows that repeat id and text
     get the same result.  Other columns are ignored.
     """
