@@ -117,7 +117,7 @@ def _scanned(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _matches(scanned: DataFrame) -> DataFrame:
-    """Each block with the notice that it contains best, where that reaches the threshold."""
+    """Each block with every notice that reaches the threshold, but only the closest of one family."""
     spark = scanned.sparkSession
     # one row per word of the notices at most, whatever the corpus
     counts = dict(scanned.select(F.explode("known").alias("word")).groupBy("word").count().collect())
@@ -144,10 +144,11 @@ def _matches(scanned: DataFrame) -> DataFrame:
         .where(share >= F.col("need"))
         .select("id", "print", "start", "label", (share / F.size("notice")).alias("containment"))
         .distinct()
-        # notices of one family share most words: a block counts for the closest
-        .withColumn("closest", F.max("containment").over(Window.partitionBy("id", "print", "start")))
+        # the Creative Commons notices share most words: a block counts for the closest of them
+        .withColumn("family", F.when(F.col("label").startswith("cc-"), "cc").otherwise(F.col("label")))
+        .withColumn("closest", F.max("containment").over(Window.partitionBy("id", "print", "start", "family")))
         .where("containment = closest")
-        .drop("closest")
+        .drop("family", "closest")
     )
 
 
@@ -157,9 +158,8 @@ def license_mentions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Returns one row per row of ``docs``: ``id``, ``n_words``, ``places`` (word
     position and label of every phrase in ``PHRASES``), ``notices`` (first word
     of the block, label and containment of every match with ``NOTICES`` or
-    ``STATEMENTS``).  Null
-    and empty texts have no words and no matches; rows that repeat id and text
-    get the same result.  Other columns are ignored.
+    ``STATEMENTS``).  Null and empty texts have no words and no matches; rows
+    that repeat id and text get the same result.  Other columns are ignored.
     """
     scanned = stored(_scanned(docs, id_col, text_col), "licenses")
     found = (
