@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from ..sources.workspace import exists
+from ..sources.workspace import delete, exists
 from .versions import latest_per_key
 
 
@@ -169,7 +169,6 @@ def write_bucketed(df: DataFrame, path: str, keys: Sequence[str], buckets: int)
 def merge_buckets(
     delta: DataFrame,
     path: str,
-    staging: str,
     keys: Sequence[str],
     order: Sequence[str],
     *,
@@ -183,34 +182,42 @@ def merge_buckets(
     size of the delta's buckets, not the size of the table.  With
     ``delta_wins`` the delta's row replaces the stored row whole; otherwise
     the greater version wins on either side.  Differing rows tied on the
-    order fail the job.
+    order fail the job.  Merging the same delta again changes nothing.
 
-    The merged buckets are first committed to ``staging`` (one folder per
-    merge); they are then swapped into the table with dynamic partition
-    overwrite.  Rerunning a merge whose staging copy is complete only
-    repeats the swap, so a stop during the swap is repaired on restart and
-    a merge applied twice leaves the table unchanged.
+    The merged buckets are first committed to the table's staging folder
+    (``<path>_staging``), then swapped in with dynamic partition overwrite, and
+    the staging copy is deleted.  A copy that is still there was left by a merge
+    that stopped during its swap: the next merge, whoever runs it, finishes that
+    swap before it reads the table.  One merge at a time may write a table.
     """
     spark = delta.sparkSession
     cols = delta.columns
+    staging = path.rstrip("/") + "_staging"
+
+    def swap() -> None:
+        (
+            _read_bucketed(spark, staging, delta.schema)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(path)
+        )
+
     _keep_layout(spark, path, buckets)
-    # a staging copy without its commit marker was never finished and is made again
-    if not exists(spark, staging.rstrip("/") + "/_SUCCESS"):
-        if not exists(spark, path):
-            merged = latest_per_key(delta, keys, order, what="delta rows")
+    # a staging copy without its commit marker was never finished; the table is as it was before
+    if exists(spark, staging + "/_SUCCESS"):
+        swap()
+    if not exists(spark, path):
+        merged = latest_per_key(delta, keys, order, what="delta rows")
+    else:
+        touched = [r[0] for r in delta.select(bucket_of(keys, buckets)).distinct().collect()]
+        current = _read_bucketed(spark, path, delta.schema).filter(F.col(BUCKET).isin(touched)).select(*cols)
+        if delta_wins:
+            merged = merge_latest(current, delta, keys, order)
         else:
-            touched = [r[0] for r in delta.select(bucket_of(keys, buckets)).distinct().collect()]
-            current = _read_bucketed(spark, path, delta.schema).filter(F.col(BUCKET).isin(touched)).select(*cols)
-            if delta_wins:
-                merged = merge_latest(current, delta, keys, order)
-            else:
-                merged = latest_per_key(current.unionByName(delta), keys, order, what="versions")
-        _by_bucket(merged, keys, buckets).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    (
-        _read_bucketed(spark, staging, delta.schema)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+            merged = latest_per_key(current.unionByName(delta), keys, order, what="versions")
+    _by_bucket(merged, keys, buckets).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    swap()
+    delete(spark, staging + "/_SUCCESS")  # first, so that a half-deleted copy is never swapped in
+    delete(spark, staging)
     return _read_bucketed(spark, path, delta.schema).select(*cols)

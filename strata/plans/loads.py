@@ -165,7 +165,7 @@ def upsert(
     table = os.path.join(folder, "table")
     write_bucketed(latest_per_key(landed_before(staged, "process_date", loaded_before), keys, order), table, keys, buckets)
     delta = landed_from(staged, "process_date", loaded_before)
-    return merge_buckets(delta, table, os.path.join(folder, "staging", "merge-1"), keys, order, buckets=buckets)
+    return merge_buckets(delta, table, keys, order, buckets=buckets)
 
 
 def contract_upsert_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -204,8 +204,7 @@ def payments_combined_delta_merge(
     table = os.path.join(folder, "table")
     stored = write_bucketed(base, table, ["payment_id"], SILVER_BUCKETS)
     delta = delta_combined(staged, stored, "payment_id", "due_date", since)
-    staging = os.path.join(folder, "staging", "merge-1")
-    return merge_buckets(delta, table, staging, ["payment_id"], order, buckets=SILVER_BUCKETS)
+    return merge_buckets(delta, table, ["payment_id"], order, buckets=SILVER_BUCKETS)
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -64,13 +64,18 @@ def land_call_logs(spark: SparkSession, root: str, target: str | None = None) ->
 
 def call_table(spark: SparkSession, target: str) -> DataFrame:
     """The bronze call table of a landing folder."""
-    return spark.read.parquet(os.path.join(target, "lines")).filter(F.col("outcome") == "accepted").select(*m.CALL_COLUMNS)
+    return _call_lines(spark, target, "accepted").select(*m.CALL_COLUMNS)
 
 
 def call_rejects(spark: SparkSession, target: str) -> DataFrame:
     """The reject table of a landing folder: ``file_name, line_no, line, reason``."""
-    lines = spark.read.parquet(os.path.join(target, "lines"))
-    return lines.filter(F.col("outcome") == "rejected").select("file_name", "line_no", "line", "reason")
+    return _call_lines(spark, target, "rejected").select("file_name", "line_no", "line", "reason")
+
+
+def _call_lines(spark: SparkSession, target: str, outcome: str) -> DataFrame:
+    """Lines of one outcome; the schema is declared, since a landing without lines stores no file to take it from."""
+    schema = parse_call_lines(spark.createDataFrame([], "file_name string, line_no int, line string")).drop("_kind").schema.add("outcome", "string")
+    return spark.read.schema(schema).parquet(os.path.join(target, "lines")).filter(F.col("outcome") == outcome)
 
 
 def land_contract_extracts(
@@ -193,8 +198,7 @@ def incrementally_loaded_payments(spark: SparkSession, root: str, folder: str, s
     first = m.current_payments(staged.filter(F.col("process_date") < F.lit(split)))
     write_bucketed(first, table, ["payment_id"], PAYMENT_BUCKETS)
     later = staged.filter(F.col("process_date") >= F.lit(split))
-    staging = os.path.join(folder, "staging", "load-2")
-    return merge_buckets(later, table, staging, ["payment_id"], list(m.PAYMENT_VERSION), buckets=PAYMENT_BUCKETS, delta_wins=False)
+    return merge_buckets(later, table, ["payment_id"], list(m.PAYMENT_VERSION), buckets=PAYMENT_BUCKETS, delta_wins=False)
 
 
 def payments_by_product_year(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -437,9 +441,8 @@ def warehouse_rerun(spark: SparkSession, root: str, target: str, landed_from: dt
         compared = fact.join(before, fact[key] == before["_key"], "left").filter(~row.eqNullSafe(F.col("_before")))
         changed = stored(compared.select(*fact.columns, F.col("_key").isNull().alias("_new")), "changed")
         inserted, updated = changed.agg(F.count_if("_new"), F.count_if(~F.col("_new"))).first()
-        staging = os.path.join(run_folder(spark, "warehouse_rerun"), name)
         # a key has one changed row, so any column orders them
-        merged = merge_buckets(changed.drop("_new"), path, staging, [key], [key], buckets=FACT_BUCKETS)
+        merged = merge_buckets(changed.drop("_new"), path, [key], [key], buckets=FACT_BUCKETS)
         return merged, inserted, updated
 
     return _run_models(spark, root, target, load_fact)

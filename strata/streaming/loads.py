@@ -8,14 +8,15 @@ the last committed batch, and a batch that was cut off is replayed.
 
 Exactly-once writes come from the sinks: the file sink commits each batch
 in its own log; the export writer stores a batch's output under that
-batch's id with dynamic partition overwrite, so a replayed batch rewrites
-its own partition instead of adding rows twice; and the upsert merges each
+stream's and batch's id with dynamic partition overwrite, so a replayed batch
+rewrites its own partition instead of adding rows twice; and the upsert merges each
 batch into key buckets, which applying the same batch twice leaves as it
 was.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +26,11 @@ from pyspark.sql.types import StructType
 from ..operators.incremental import merge_buckets
 from ..sources.workspace import exists
 from ..plans import models as m
-from ..sources.bronze import parse_call_lines
+from ..sources.bronze import accepted_calls, parse_call_lines, rejected_calls
+from ..sources.sinks import overwrite_partitions
 
-BATCH = "batch_id"
+# Partition column of tables that a stream writes batch by batch.
+LOAD = "load_id"
 
 
 def _source(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
@@ -79,29 +82,24 @@ def upsert_stream(
 
     The table is bucketed by key hash; each batch is merged into the buckets
     its keys fall in, by version order (an older version never replaces a
-    newer one; differing rows tied on the order fail the job).  The merged
-    buckets of a batch are staged under its batch id before they replace the
-    stored ones, so a batch replayed after a stop repeats the same swap.
-    The result does not depend on how rows are grouped into batches.
+    newer one; differing rows tied on the order fail the job).  A batch replayed
+    after a stop, or read again by another stream, changes nothing, and the
+    result does not depend on how rows are grouped into batches.  Several
+    streams may load one table after each other, not at the same time.
     """
     stream = transform(_source(spark, landing, schema, files_per_batch))
     out_schema = stream.schema
-    staging_root = target.rstrip("/") + "_staging"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        staging = f"{staging_root}/batch-{batch_id}"
-        merge_buckets(batch, target, staging, keys, order, buckets=buckets, delta_wins=False)
+        merge_buckets(batch, target, keys, order, buckets=buckets, delta_wins=False)
 
     _run(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
     return _stored_or_empty(spark, target, out_schema)
 
 
-def _earlier_files(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """File names a table received in batches before ``batch_id``; None before its first write."""
-    if not exists(spark, path):
-        return None
-    # a table that has received only empty batches holds no file to take a schema from
-    return spark.read.schema(f"file_name string, {BATCH} long").parquet(path).filter(F.col(BATCH) < batch_id).select("file_name").distinct()
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a running stream keeps in its checkpoint, across restarts."""
+    return json.loads(spark.read.text(checkpoint.rstrip("/") + "/metadata").first()[0])["id"]
 
 
 def call_export_stream(
@@ -116,34 +114,35 @@ def call_export_stream(
     """Ingest landed export lines into the bronze call table and its reject table.
 
     Lines are parsed where they land (each line is classified on its own,
-    so a file is processed whole in whichever batch holds it).  An export
-    file name already ingested by an earlier batch is skipped, so a file
-    delivered again is not ingested twice; copies of a line within a batch
-    count once.
+    so a file is processed whole in whichever batch holds it).  The names of
+    ingested export files are kept in ``<target>_files``; a file that an earlier
+    batch of this or another stream took is skipped, so a file delivered again is
+    not ingested twice.  Copies of a line within a batch count once.
+
+    All three tables are partitioned by load, which is the stream and its batch: a
+    replayed batch rewrites its own partitions and no others.
     """
     stream = _source(spark, landing, schema, files_per_batch)
-    accepted_cols = list(m.CALL_COLUMNS)
-    accepted_schema = parse_call_lines(stream).select(*accepted_cols).schema
+    accepted_schema = parse_call_lines(stream).select(*m.CALL_COLUMNS).schema
+    files = target.rstrip("/") + "_files"
+    taken = spark.createDataFrame([], f"file_name string, {LOAD} string").schema
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.dropDuplicates(["file_name", "line_no"])
-        for path in (target, rejects):
-            done = _earlier_files(spark, path, batch_id)
-            if done is not None:
-                lines = lines.join(done, "file_name", "left_anti")
-        parsed = parse_call_lines(lines).withColumn(BATCH, F.lit(batch_id)).cache()
-        for path, kind, cols in (
-            (target, "accepted", accepted_cols),
-            (rejects, "rejected", ["file_name", "line_no", "line", "reason"]),
-        ):
-            (
-                parsed.filter(F.col("_kind") == kind)
-                .select(*cols, BATCH)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(BATCH)
-                .parquet(path)
-            )
+        load = f"{_stream_id(spark, checkpoint)}-{batch_id}"
+
+        def write(rows: DataFrame, path: str) -> None:
+            overwrite_partitions(rows.withColumn(LOAD, F.lit(load)), path, [LOAD])
+
+        # the names go first: a batch stopped after this line finds only its own load here and takes its files again
+        names = batch.select("file_name").distinct()
+        if exists(spark, files):
+            earlier = spark.read.schema(taken).parquet(files).filter(F.col(LOAD) != load)
+            names = names.join(earlier, "file_name", "left_anti")
+        write(names, files)
+        own = spark.read.schema(taken).parquet(files).filter(F.col(LOAD) == load).select("file_name")
+        parsed = parse_call_lines(batch.join(own, "file_name", "left_semi").dropDuplicates(["file_name", "line_no"])).persist()
+        write(accepted_calls(parsed), target)
+        write(rejected_calls(parsed), rejects)
         parsed.unpersist()
 
     _run(stream.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint))

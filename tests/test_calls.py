@@ -9,6 +9,7 @@ import re
 import pandas as pd
 
 from strata.plans import warehouse as w
+from strata.sources.bronze import parse_call_lines
 from strata.sources.sinks import write_table
 
 from .sql_compare import rows_of_spark
@@ -120,3 +121,15 @@ def test_call_fact_and_traffic_match_plain_reading(spark, sf):
         traffic[(key, queue)] = (c + 1, i + (direction == "IN"), k + (ckey != -1), t + (dur or 0))
     want = {(k, q) + v for (k, q), v in traffic.items()}
     assert set(rows_of_spark(w.calls_by_queue_day(spark, sf))) == want
+
+
+def test_a_quoted_field_with_a_trailing_line_end_is_rejected(spark):
+    # Made-up export line.
+    lines = spark.createDataFrame([("f", 2, '1;2025-01-01 10:00:00;5;IN;1;Q;600;"7"\r')], "file_name string, line_no int, line string")
+    assert [r.reason for r in parse_call_lines(lines).collect()] == ["CustomerRef is not an integer"]
+
+
+def test_landing_without_lines(spark, scratch):
+    spark.createDataFrame([], "file_name string, line_no int, line string").write.parquet(scratch + "/call_log_lines.parquet")
+    assert w.land_call_logs(spark, scratch, scratch + "/bronze").count() == 0
+    assert w.call_rejects(spark, scratch + "/bronze").count() == 0

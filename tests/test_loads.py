@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from strata.plans import loads as ld
@@ -60,8 +62,12 @@ def test_bucket_merge_twice_and_after_interrupted_swap(spark, sf, scratch):
     staged = m.stg_contracts(read_table(spark, sf, "contract_extracts"))
     delta = staged.filter(staged.process_date >= ld.CONTRACTS_LOADED_BEFORE)
     table = scratch + "/table"
-    again = merge_buckets(delta, table, scratch + "/staging/merge-2", ["contract_id"], list(m.CONTRACT_VERSION), buckets=ld.SILVER_BUCKETS)
-    assert rows_of_spark(again) == merged
-    # A rerun of the first merge finds its staging copy and only repeats the swap.
-    rerun = merge_buckets(delta, table, scratch + "/staging/merge-1", ["contract_id"], list(m.CONTRACT_VERSION), buckets=ld.SILVER_BUCKETS)
-    assert rows_of_spark(rerun) == merged
+    def merge():
+        return rows_of_spark(merge_buckets(delta, table, ["contract_id"], list(m.CONTRACT_VERSION), buckets=ld.SILVER_BUCKETS))
+
+    assert merge() == merged
+    # A merge stopped during its swap leaves its staging copy and a table without some buckets; the next one mends it.
+    os.rename(table, table + "_staging")
+    os.mkdir(table)
+    assert merge() == merged
+    assert not os.path.exists(table + "_staging")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -64,3 +65,25 @@ def test_export_file_delivered_again_is_not_ingested_twice(spark, scratch):
     got = st.call_export_stream(spark, landing, schema, calls, rejects, cp)
     assert sorted((r.file_name, r.call_id) for r in got.collect()) == [("f1", 1), ("f2", 2)]
     assert [(r.file_name, r.line_no) for r in spark.read.parquet(rejects).collect()] == [("f2", 3)]
+
+
+def test_second_stream_loses_no_upserted_row(spark, scratch):
+    table = scratch + "/table"
+    for n in (1, 2):
+        landing = f"{scratch}/landing{n}"
+        land(spark, [(n, ts(1), "own"), (9, ts(4 - n), f"from {n}")], landing)
+        got = st.upsert_stream(spark, landing, spark.read.parquet(landing).schema, table, f"{scratch}/cp{n}", ["k"], ["v"], buckets=4)
+    assert sorted(tuple(r) for r in got.collect()) == [(1, ts(1), "own"), (2, ts(1), "own"), (9, ts(3), "from 1")]
+    assert not os.path.exists(table + "_staging")
+
+
+def test_second_call_stream_loses_no_call(spark, scratch):
+    # Made-up export lines; the second stream's landing repeats the first stream's file.
+    header = "CallId;StartedAt;DurationSec;Direction;Extension;4pQueue;CallerNumber;CustomerRef"
+    calls = {f"f{n}": [(f"f{n}", 1, header), (f"f{n}", 2, f"{n};2025-01-01 10:00:00;5;IN;1;Q;600;7")] for n in (1, 2)}
+    for n, files in enumerate((["f1"], ["f1", "f2"])):
+        landing = f"{scratch}/landing{n}"
+        rows = [line for name in files for line in calls[name]]
+        spark.createDataFrame(rows, "file_name string, line_no int, line string").coalesce(1).write.parquet(landing)
+        got = st.call_export_stream(spark, landing, spark.read.parquet(landing).schema, scratch + "/calls", scratch + "/rejects", f"{scratch}/cp{n}")
+    assert sorted((r.file_name, r.call_id) for r in got.collect()) == [("f1", 1), ("f2", 2)]
