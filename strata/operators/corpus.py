@@ -1,7 +1,7 @@
 """Analyses over a corpus of legacy ETL definitions, one row per file.
 
-Files are parsed with Spark's XML reader (``from_xml``) into an array of
-steps, so parsing runs in the executors next to the data with no Python.
+Files are parsed as XML trees in the executors, next to the data, since steps may
+stand at any depth; all else is built-in functions.
 SQL text is scanned with regular expressions after comments (and, for
 function calls, string literals) are stripped; it is not parsed, so the
 results describe what the text mentions.  Every analysis is a projection,
@@ -10,23 +10,22 @@ results describe what the text mentions.  Every analysis is a projection,
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from xml.etree import ElementTree
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.workspace import stored
 
 FILE_KEY = ("project", "entity", "file_name")
+# Files whose steps a task holds at a time.
+FILES_AT_ONCE = 256
 
-# The parsed layout of one ETL file: its steps with their child elements.
-STEP_SCHEMA = (
-    "step array<struct<name: string, type: string, sql: string, schema: string, table: string,"
-    " field: array<string>>>, _corrupt_record string"
+STEP_COLUMNS = (
+    "step_no int, step_name string, step_type string, sql string, target_schema string, target_table string, fields string, error string"
 )
-XML_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-    "ignoreSurroundingSpaces": "false",
-}
 
 # A '--' comment to the end of its line, or a '/*' comment to the next '*/' (or the end).
 COMMENT = r"--[^\n]*|/\*(?s:.*?)(?:\*/|\z)"
@@ -58,30 +57,45 @@ def exclude_files(files: DataFrame, exclusions: DataFrame) -> DataFrame:
     return files.join(ex, ["entity", "file_name"], "left_anti").select(*files.columns)
 
 
+def _steps_of(xml: str) -> Iterator[tuple]:
+    """The rows of one file, without its key."""
+    try:
+        root = ElementTree.fromstring(xml)
+    except ElementTree.ParseError:
+        yield (*[None] * 7, "malformed")
+        return
+    number = 0
+    for number, step in enumerate(root.iter("step"), 1):
+        texts: dict[str, list[str]] = {}
+        for child in step:
+            texts.setdefault(child.tag, []).append("".join(child.itertext()))
+        first = [texts.get(tag, [None])[0] for tag in ("name", "type", "sql", "schema", "table")]
+        yield (number, *first, ",".join(texts["field"]) if "field" in texts else None, None)
+    if not number:
+        yield (*[None] * 7, "no steps")
+
+
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    columns = [part.split() for part in STEP_COLUMNS.split(", ")]
+    schema = pa.schema([(name, pa.int32() if kind == "int" else pa.string()) for name, kind in columns])
+    for batch in batches:
+        for start in range(0, batch.num_rows, FILES_AT_ONCE):
+            files = batch.slice(start, FILES_AT_ONCE)
+            found = [(i, row) for i, xml in enumerate(files.column("xml").to_pylist()) for row in _steps_of(xml or "")]
+            at = pa.array([i for i, _ in found], pa.int64())
+            keys = [files.column(k).take(at) for k in FILE_KEY]
+            values = [pa.array(c, field.type) for c, field in zip(zip(*[row for _, row in found], strict=True), schema, strict=True)]
+            yield pa.RecordBatch.from_arrays([*keys, *values], [*FILE_KEY, *schema.names])
+
+
 def parse_steps(files: DataFrame) -> DataFrame:
-    """One row per step of each file, in document order; bad files give one error row.
+    """One row per ``<step>`` of each file, at any depth, in document order.
 
-    A file that is not well-formed XML gives ``error = 'malformed'``; a
-    well-formed file with no ``<step>`` gives ``error = 'no steps'``.
+    A file that is not one well-formed XML document gives one row with ``error``
+    'malformed' (NULL and empty texts too); one without steps gives 'no steps'.
     """
-    parsed = distinct_files(files).select(*FILE_KEY, F.from_xml("xml", STEP_SCHEMA, XML_OPTIONS).alias("_p"))
-    error = (
-        F.when(F.col("_p._corrupt_record").isNotNull(), F.lit("malformed"))
-        .when(F.coalesce(F.size("_p.step"), F.lit(0)) <= 0, F.lit("no steps"))
-    )
-    steps = F.when(error.isNull(), F.col("_p.step"))
-    exploded = parsed.select(*FILE_KEY, error.alias("error"), F.posexplode_outer(steps).alias("_pos", "_s"))
-    return exploded.select(
-        *FILE_KEY,
-        (F.col("_pos") + 1).cast("int").alias("step_no"),
-        F.col("_s.name").alias("step_name"),
-        F.col("_s.type").alias("step_type"),
-        F.col("_s.sql").alias("sql"),
-        F.col("_s.schema").alias("target_schema"),
-        F.col("_s.table").alias("target_table"),
-        F.when(F.size("_s.field") > 0, F.array_join("_s.field", ",")).alias("fields"),
-        "error",
-    )
+    keys = ", ".join(f"{k} string" for k in FILE_KEY)
+    return distinct_files(files).select(*FILE_KEY, "xml").mapInArrow(_parse, f"{keys}, {STEP_COLUMNS}")
 
 
 def good_steps(steps: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ analysis is an iteration of joins over DataFrames: each round's result is
 checkpointed to the shared checkpoint folder, which cuts the growing plan
 and survives the loss of an executor.  The driver only reads one count per
 round to decide whether to go on.  No analysis builds the full transitive
-closure, and every loop has a round limit that raises instead of spinning.
+closure, and every loop ends with the round that finds nothing new.
 """
 
 from __future__ import annotations
@@ -163,6 +163,39 @@ def cycle_edges(edges: DataFrame) -> DataFrame:
     return on.select("project", "upstream", "downstream", F.col("cu").alias("cycle_id"))
 
 
+def break_points(cycles: DataFrame) -> DataFrame:
+    """The edges to break, out of the edges that ``cycle_edges`` found: ``project, upstream, downstream``.
+
+    Without them no cycle is left, and each of them would close one again.
+
+    Every component gets a first node, and the edges that lead back to it are
+    broken.  What remains of the component may hold smaller ones, which are treated
+    alike.  The first node of a smaller component is one that the rest of the
+    larger one leads into, so each first node still reaches its whole component,
+    and each broken edge would close a cycle.  Of the nodes that qualify, the one
+    with the fewest edges to break is taken.
+    """
+    key = ["project", "upstream", "downstream"]
+    broken = [cycles.filter("upstream = downstream").select(*key)]
+    inner = _cut(cycles.filter("upstream <> downstream"))
+    into = inner.select("project", "downstream").distinct()
+    while not inner.isEmpty():
+        degree = inner.groupBy("project", "cycle_id", "downstream").agg(F.count(F.lit(1)).alias("edges"))
+        first = degree.join(into, ["project", "downstream"], "left_semi").groupBy("project", "cycle_id").agg(F.min(F.struct("edges", "downstream")).alias("first"))
+        back = _cut(inner.join(first, ["project", "cycle_id"]).filter("downstream = first.downstream").select(*key))
+        broken.append(back)
+        left = _cut(inner.select(*key).join(back, key, "left_anti"))
+        inner = _cut(cycle_edges(left))
+        member = inner.select("project", F.col("upstream").alias("node"), "cycle_id").distinct()
+        ends = left.join(member.toDF("project", "downstream", "to_cycle"), ["project", "downstream"])
+        ends = ends.join(member.toDF("project", "upstream", "from_cycle"), ["project", "upstream"], "left")
+        into = _cut(ends.filter("from_cycle is distinct from to_cycle").select("project", "downstream").distinct())
+    out = broken[0]
+    for part in broken[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def levels(nodes: DataFrame, edges: DataFrame, on_cycle: DataFrame) -> DataFrame:
     """``(project, file_name, level)``: longest distance from a node with no upstream.
 

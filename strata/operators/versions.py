@@ -19,6 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..sources.workspace import stored
+from .dimensional import date_key
+
 _LAST = 9223372036854775807
 
 
@@ -88,6 +91,28 @@ def periods(df: DataFrame, key: str, value: str, changed: str, landed: str) -> D
     return starts.select(key, value, F.col(changed).alias("valid_from"), F.lead(changed).over(in_order).alias("valid_to"))
 
 
+def with_value_on_day(facts: DataFrame, key: str, day: str, periods: DataFrame, period_key: str, valid_from: str) -> DataFrame:
+    """Add to each fact row the columns of its key's last period that began by its day.
+
+    ``day`` holds ``yyyyMMdd`` keys; a period counts from the day of its
+    ``valid_from`` on, whatever the time.  All other columns of ``periods`` are
+    added, NULL where the key has no period yet or is NULL.
+
+    A key has at most one question and one answer per day, however many facts and
+    periods it has.  So both sides are reduced to days first, and are then lined
+    up by one sort per key; no fact is compared with all periods of its key.
+    """
+    values = F.struct(valid_from, *[c for c in periods.columns if c not in (period_key, valid_from)])
+    answers = periods.groupBy(F.col(period_key).alias("_key"), date_key(valid_from).alias("_day")).agg(F.max(values).alias("_held"))
+    asked = facts.select(F.col(key).alias("_key"), F.col(day).alias("_day")).distinct()
+    lined_up = answers.withColumn("_asked", F.lit(False)).unionByName(asked.withColumn("_asked", F.lit(True)), allowMissingColumns=True)
+    so_far = Window.partitionBy("_key").orderBy("_day", "_asked").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = lined_up.withColumn("_held", F.last("_held", ignorenulls=True).over(so_far)).filter("_asked and _held is not null")
+    # stored, so that a key with very many facts can be split beside its few days
+    table = stored(found.select("_key", "_day", "_held.*"), "values_on_days")
+    return facts.join(table, (facts[key] == table["_key"]) & (facts[day] == table["_day"]), "left").drop("_key", "_day")
+
+
 def landed_before(df: DataFrame, column: str, bound) -> DataFrame:
     """Rows landed strictly before ``bound`` (a pushed-down range filter)."""
     return df.filter(F.col(column) < F.lit(bound))

@@ -36,6 +36,7 @@ from ..operators.incremental import (
     merge_latest,
     write_bucketed,
 )
+from ..operators.summaries import refresh_totals, store_totals
 from ..operators.versions import landed_before, landed_from, latest_per_key
 from ..sources.sinks import write_table
 from ..sources.tables import read_table
@@ -189,6 +190,21 @@ def payment_corrections_merge(spark: SparkSession, root: str, target: str | None
     return upsert(spark, staged, ["payment_id"], list(m.PAYMENT_VERSION), CORRECTIONS_LOADED_BEFORE, folder)
 
 
+def customer_payment_totals_refresh(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Every customer's payment totals by currency, brought up to date after a landing of new and corrected payments.
+
+    The loaded payments and their summary are stored first, as an earlier run
+    would have left them.
+    """
+    folder = target or run_folder(spark, "customer_payment_totals_refresh")
+    payments, totals = os.path.join(folder, "payments"), os.path.join(folder, "customer_payment_totals")
+    staged = m.stg_payments(read_table(spark, root, "payments"))
+    order = list(m.PAYMENT_VERSION)
+    before = latest_per_key(landed_before(staged, "process_date", CORRECTIONS_LOADED_BEFORE), ["payment_id"], order)
+    store_totals(write_bucketed(before, payments, ["payment_id"], SILVER_BUCKETS), totals, SILVER_BUCKETS)
+    return refresh_totals(spark, payments, totals, landed_from(staged, "process_date", CORRECTIONS_LOADED_BEFORE), order, SILVER_BUCKETS)
+
+
 def payments_combined_delta_merge(
     spark: SparkSession, root: str, target: str | None = None, since: dt.date = DUE_SINCE
 ) -> DataFrame:
@@ -255,6 +271,19 @@ CUSTOMER_UPSERT_LOAD_SQL = _upsert_sql(_STG_CUSTOMERS, "customer_id", "updated_a
 
 PAYMENT_CORRECTIONS_MERGE_SQL = _upsert_sql(_STG_PAYMENTS, "payment_id", "process_date desc", "2026-01-01")
 
+_TOTALS = """select customer_id, currency, count(*) payments, count(*) filter (where paid_at is null) unpaid,
+  cast(sum(coalesce(amount, 0)) as decimal(24,2)) amount_total, max(amount) largest_amount from ({0}) group by all"""
+
+CUSTOMER_PAYMENT_TOTALS_REFRESH_SQL = f"""
+with before as ({_TOTALS.format(f"select * from ({_STG_PAYMENTS}) where process_date < timestamp '2026-01-01' "
+                                "qualify row_number() over (partition by payment_id order by process_date desc) = 1")}),
+     now as ({_TOTALS.format(PAYMENT_CORRECTIONS_MERGE_SQL)})
+select n.*, case when b.payments is null then 'new'
+  when (b.payments, b.unpaid, b.amount_total) = (n.payments, n.unpaid, n.amount_total)
+       and b.largest_amount is not distinct from n.largest_amount then 'same' else 'changed' end change
+from now n left join before b on n.customer_id is not distinct from b.customer_id and n.currency is not distinct from b.currency
+"""
+
 PAYMENTS_COMBINED_DELTA_MERGE_SQL = f"""
 with s as ({_STG_PAYMENTS}),
 t as (select * from s where process_date < timestamp '2025-07-01'

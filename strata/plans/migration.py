@@ -172,6 +172,24 @@ def lineage_cycles(spark: SparkSession, root: str) -> DataFrame:
     return g.cycle_edges(g._cut(edges))
 
 
+def cycle_break_points(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Every edge on a cycle, and whether to break it so that all models can be put in order.
+
+    Stores the choice, and the run level that every model has once the edges are broken.
+    """
+    target = target or run_folder(spark, "cycle_break_points")
+    models, edges, _ = _models_and_edges(spark, root)
+    edges = g._cut(edges)
+    cycles = g._cut(g.cycle_edges(edges))
+    key = ["project", "upstream", "downstream"]
+    broken = g._cut(g.break_points(cycles))
+    marked = cycles.join(broken.withColumn("_broken", F.lit(True)), key, "left")
+    chosen = write_table(marked.select(*key, "cycle_id", F.coalesce("_broken", F.lit(False)).alias("break_here")), os.path.join(target, "break_points"))
+    ordered = edges.join(broken, key, "left_anti")
+    write_table(g.levels(models, ordered, cycles.limit(0)), os.path.join(target, "run_levels"))
+    return chosen
+
+
 def lineage_levels(spark: SparkSession, root: str) -> DataFrame:
     """Run level of every model; NULL on or below a cycle."""
     models, edges, _ = _models_and_edges(spark, root)

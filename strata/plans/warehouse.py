@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from ..operators.incremental import audit_columns, merge_buckets, write_bucketed
 from ..operators.quality import Check, check_accepted_values, check_not_null, check_relationships, check_unique
 from ..operators.quality import failing_rows, quality_report
-from ..operators.versions import periods
+from ..operators.versions import periods, with_value_on_day
 from ..sources.bronze import parse_call_lines
-from ..sources.sinks import overwrite_partitions, register_view, write_table
+from ..sources.sinks import overwrite_partitions, register_view, write_partitioned, write_table
 from ..sources.tables import read_table
 from ..sources.workspace import run_folder, stored
 from . import models as m
@@ -155,10 +155,28 @@ def _fact_payment(spark: SparkSession, root: str) -> DataFrame:
 def fact_payment(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """The payment fact, stored partitioned by due month."""
     target = target or os.path.join(run_folder(spark, "fact_payment"), "fact_payment")
-    fact = _fact_payment(spark, root)
-    month = (F.col("due_date_key") / 100).cast("int").alias("due_month")
-    stored = write_table(fact.withColumn("due_month", month), target, partition_by=["due_month"])
-    return stored.drop("due_month")
+    return _by_due_month(_fact_payment(spark, root), target)
+
+
+def _by_due_month(fact: DataFrame, target: str) -> DataFrame:
+    """Store a fact with a ``due_date_key`` partitioned by its month."""
+    month = (F.col("due_date_key") / 100).cast("int")
+    return write_partitioned(fact.withColumn("due_month", month), target, "due_month").drop("due_month")
+
+
+def fact_payment_status_at_due(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The payment fact with the status that each contract had on the due date, stored by due month.
+
+    Later changes of a contract never alter the status of its earlier payments.
+    Payments of unknown contracts (-1), and those due before their contract's
+    first version, have no status.
+    """
+    target = target or run_folder(spark, "fact_payment_status_at_due")
+    fact = fact_payment(spark, root, os.path.join(target, "fact_payment"))
+    columns = ["payment_id", "contract_key", "due_date_key", "paid_at", "amount", "currency"]
+    history = contract_status_history(spark, root).filter("contract_id <> -1").select("contract_id", "status_enum", F.col("valid_from").alias("status_since"))
+    dated = with_value_on_day(fact.select(*columns), "contract_key", "due_date_key", history, "contract_id", "status_since")
+    return _by_due_month(dated.select(*columns, "status_enum", "status_since"), os.path.join(target, "fact_payment_status_at_due"))
 
 
 def fact_contract_balance(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -640,6 +658,12 @@ select contract_id, status_enum, updated_at valid_from,
 from s where n = 1 or status_enum is distinct from before
 """
 
+FACT_PAYMENT_STATUS_AT_DUE_SQL = f"""
+with f as (select *, strptime(cast(due_date_key as varchar), '%Y%m%d') + interval 1 day - interval 1 microsecond day_end from ({FACT_PAYMENT_SQL}))
+select payment_id, contract_key, due_date_key, paid_at, amount, currency, status_enum, valid_from status_since
+from f asof left join ({CONTRACT_STATUS_HISTORY_SQL}) h on f.contract_key = h.contract_id and f.day_end >= h.valid_from
+"""
+
 FACT_CONTRACT_BALANCE_SQL = f"""
 with f as (select contract_key, currency, coalesce(amount, 0) amount, last_day(cast(paid_at as date)) paid,
              last_day(strptime(cast(due_date_key as varchar), '%Y%m%d')) due from ({FACT_PAYMENT_SQL})),

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, *, partition_by: Sequence[str] = (), mode: str = "overwrite") -> DataFrame:
@@ -20,6 +21,15 @@ def write_table(df: DataFrame, path: str, *, partition_by: Sequence[str] = (), m
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def write_partitioned(df: DataFrame, path: str, column: str) -> DataFrame:
+    """Replace the table at ``path``, partitioned by ``column``, with few files in each partition.
+
+    Rows are gathered by partition before they are written; adaptive execution
+    splits partitions that are too large for one task.
+    """
+    return write_table(df.hint("rebalance", F.col(column)), path, partition_by=[column])
+
+
 def append_rows(df: DataFrame, path: str) -> DataFrame:
     """Append ``df`` to the table at ``path`` and return the whole table."""
     return write_table(df, path, mode="append")

@@ -44,6 +44,13 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_if_large(df: DataFrame, job: str) -> DataFrame:
+    """``df`` as it is where the planner can broadcast it by its estimated size, else stored."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return df if int(size) <= limit else stored(df, job)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether anything is stored at ``path``; errors of the storage are raised, not read as "no"."""
     jvm = spark.sparkContext._jvm

@@ -31,7 +31,7 @@ def steps(files: pd.DataFrame) -> list[tuple]:
         except ET.ParseError:
             out.append(key + (None, None, None, None, None, None, None, "malformed"))
             continue
-        found = [s for s in root if s.tag == "step"]
+        found = list(root.iter("step"))
         if not found:
             out.append(key + (None, None, None, None, None, None, None, "no steps"))
         for i, s in enumerate(found, 1):

@@ -7,6 +7,7 @@ import os
 import pandas as pd
 import pytest
 
+from strata.operators import corpus as c
 from strata.plans import migration as mg
 
 from . import corpus_reference as ref
@@ -121,3 +122,22 @@ def test_file_level_jobs_match_sql(spark, corpus, job, sql):
 
     root = corpus[0]
     assert_same_rows(job(spark, root), connect(root), sql)
+
+
+def test_steps_at_any_depth_and_whole_documents_only(spark):
+    # Made-up files.
+    step = "<step><name>a &amp; b</name><sql>select 1 &lt; 2</sql><field>x</field><field/></step>"
+    texts = {
+        "flat": f"<t>{step}{step}</t>", "nested": f"<t><steps><group>{step}</group></steps><step><name/>{step}</step></t>", "root": step,
+        "text after": f"<t>{step}</t> tail", "second root": f"<t>{step}</t><t/>", "cut": f"<t>{step}", "none": "<t><name>n</name></t>",
+        "declared": f"<?xml version='1.0' encoding='ISO-8859-1'?><!-- é --><t>{step}</t>", "null": None, "empty": "",
+    }
+    rows = spark.createDataFrame([("p", "e", name, xml) for name, xml in texts.items()], "project string, entity string, file_name string, xml string")
+    found = {}
+    for r in c.parse_steps(rows).orderBy("file_name", "step_no").collect():
+        found.setdefault(r.file_name, []).append(r.error or (r.step_no, r.step_name, r.sql, r.fields))
+    full = ("a & b", "select 1 < 2", "x,")
+    assert found == {
+        "flat": [(1, *full), (2, *full)], "nested": [(1, *full), (2, "", None, None), (3, *full)], "root": [(1, *full)], "declared": [(1, *full)],
+        "text after": ["malformed"], "second root": ["malformed"], "cut": ["malformed"], "null": ["malformed"], "empty": ["malformed"], "none": ["no steps"],
+    }

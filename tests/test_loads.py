@@ -25,6 +25,7 @@ CASES = [
     (ld.contract_upsert_load, ld.CONTRACT_UPSERT_LOAD_SQL),
     (ld.customer_upsert_load, ld.CUSTOMER_UPSERT_LOAD_SQL),
     (ld.payment_corrections_merge, ld.PAYMENT_CORRECTIONS_MERGE_SQL),
+    (ld.customer_payment_totals_refresh, ld.CUSTOMER_PAYMENT_TOTALS_REFRESH_SQL),
     (ld.payments_combined_delta_merge, ld.PAYMENTS_COMBINED_DELTA_MERGE_SQL),
 ]
 

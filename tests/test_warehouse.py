@@ -27,6 +27,7 @@ CASES = [
     (w.late_landings, w.LATE_LANDINGS_SQL),
     (w.contract_status_history, w.CONTRACT_STATUS_HISTORY_SQL),
     (w.fact_contract_balance, w.FACT_CONTRACT_BALANCE_SQL),
+    (w.fact_payment_status_at_due, w.FACT_PAYMENT_STATUS_AT_DUE_SQL),
     (migration.vehicle_fees, migration.VEHICLE_FEES_SQL),
 ]
 
@@ -38,7 +39,7 @@ def test_matches_sql(spark, sf, job, sql):
 
 TIED = (
     w.master_contracts, w.dim_customer, w.fact_payment, w.payments_by_product_year, w.warehouse_tests, w.overdue_by_contract,
-    w.fact_contract_balance,
+    w.fact_contract_balance, w.fact_payment_status_at_due,
 )
 ODD_CASES = [c for c in CASES if c[0] not in TIED]
 
