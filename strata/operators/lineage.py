@@ -2,7 +2,7 @@
 
 Nodes are ``(project, file_name)``; projects never connect.  Every
 analysis is an iteration of joins over DataFrames: each round's result is
-checkpointed to the shared checkpoint folder, which cuts the growing plan
+stored in the shared folder, which cuts the growing plan
 and survives the loss of an executor.  The driver only reads one count per
 round to decide whether to go on.  No analysis builds the full transitive
 closure, and every loop ends with the round that finds nothing new.
@@ -15,13 +15,16 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.workspace import shared_root
+from ..sources.workspace import stored
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and continue from it."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Store ``df`` in the shared folder and continue from it.
+
+    Unlike a checkpointed plan, a stored table has its real size, so the estimates
+    of a loop's joins don't multiply from round to round.
+    """
+    return stored(df, "lineage")
 
 
 def nodes_of(edges: DataFrame) -> DataFrame:
@@ -52,7 +55,7 @@ def reach_from(seeds: DataFrame, edges: DataFrame) -> DataFrame:
         nxt = _cut(nxt)
         if nxt.isEmpty():
             return seen.withColumn("distance", F.col("distance").cast("int"))
-        # A union of checkpointed pieces: the plan grows by one leaf a round.
+        # A union of stored pieces: the plan grows by one leaf a round.
         seen = seen.unionByName(nxt)
         frontier = nxt
 

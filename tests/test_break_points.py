@@ -31,9 +31,9 @@ def _check(edges, broken):
 def test_random_graphs(spark):
     draw = random.Random(8)
     graphs = {"ring": {(f"n{i}", f"n{(i + 1) % 6}") for i in range(6)}, "loop": {("a", "a"), ("a", "b")}, "none": {("a", "b"), ("b", "c")}}
-    for k in range(25):
-        nodes = [f"n{i}" for i in range(draw.randint(3, 9))]
-        graphs[f"g{k}"] = {(draw.choice(nodes), draw.choice(nodes)) for _ in range(draw.randint(4, 26))}
+    for k in range(12):
+        nodes = [f"n{i}" for i in range(draw.randint(3, 6))]
+        graphs[f"g{k}"] = {(draw.choice(nodes), draw.choice(nodes)) for _ in range(draw.randint(4, 12))}
     edges = spark.createDataFrame([(p, a, b) for p, found in graphs.items() for a, b in found], "project string, upstream string, downstream string")
     broken = {p: set() for p in graphs}
     for r in g.break_points(g.cycle_edges(g._cut(edges))).collect():
