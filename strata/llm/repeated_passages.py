@@ -23,7 +23,7 @@ from strata.llm.text_arrays import BYTE_VALUES, runs_of_documents, span_hashes
 from strata.sources.tables import read_table
 from strata.sources.workspace import stored
 
-REACH = 24  #: bytes on either side within which a chunk's first hash is the smallest
+REACH = 16  #: bytes on either side within which a chunk's first hash is the smallest; a passage loses a few times as many at its ends
 SHORTEST = 128  #: bytes of repeated chunks in a row
 _HASHED = 16  #: bytes that a gear hash depends on
 _GEAR = (BYTE_VALUES >> np.uint64(31)).astype(np.uint32)
