@@ -53,6 +53,7 @@ NOTICES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
         "distributed with this file, You can obtain one at"
     ),
+    "cc-by-nc-sa": "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike International License",
     "cc-by-sa": "This work is licensed under a Creative Commons Attribution-ShareAlike International License",
     "cc-by-nc": "This work is licensed under a Creative Commons Attribution-NonCommercial International License",
     "cc-by": "This work is licensed under a Creative Commons Attribution International License",
@@ -142,13 +143,14 @@ def _matches(scanned: DataFrame) -> DataFrame:
         blocks.join(prefixes, "word")
         .where((F.size("own") >= F.col("need")) & (left >= F.col("need")))
         .where(share >= F.col("need"))
-        .select("id", "print", "start", "label", (share / F.size("notice")).alias("containment"))
+        .select("id", "print", "start", "label", F.struct((share / F.size("notice")).alias("containment"), F.size("notice").alias("size")).alias("match"))
         .distinct()
-        # the Creative Commons notices share most words: a block counts for the closest of them
+        # the Creative Commons notices share most words, and the shorter ones stand in the longer ones whole:
+        # the closest counts, then the longest, also against blocks that hold only a part of the statement
         .withColumn("family", F.when(F.col("label").startswith("cc-"), "cc").otherwise(F.col("label")))
-        .withColumn("closest", F.max("containment").over(Window.partitionBy("id", "print", "start", "family")))
-        .where("containment = closest")
-        .drop("family", "closest")
+        .withColumn("closest", F.max("match").over(Window.partitionBy("id", "print", "family").orderBy("start").rangeBetween(-BLOCK, BLOCK)))
+        .where("match = closest")
+        .select("id", "print", "start", "label", "match.containment")
     )
 
 
