@@ -29,7 +29,7 @@ _NAMES = ("passw", "secret", "token", "key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _IDENTIFIER = re.compile(r"""AKIA[A-Z0-9]{16,}|\b(?:client|account|user|key)_?id["']?\x20*[:=]\x20*["']?[\w.@-]{4,}""", re.IGNORECASE | re.ASCII)
-_ENDPOINT = re.compile(r"\b[a-z][a-z0-9+.-]*://[^\s\"'<>]+", re.ASCII)
+_ENDPOINT = re.compile(r"\b[a-z][a-z0-9+.-]{0,30}://[^\s\"'<>]+", re.ASCII)
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}={0,2}(?![A-Za-z0-9+/_=-])")
 
 
