@@ -184,7 +184,7 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int = TOP) -> DataFram
     visits = asked.select("*", F.explode(F.lit(targets) if targets else F.array().cast("array<long>")).alias("block"))
     found = (
         visits.join(index, "block")
-        .repartition(max(1, len(targets)), "block")
+        .repartitionById(max(1, len(targets)), F.col("block").cast("int"))
         .sortWithinPartitions("block")
         .mapInArrow(_search(k), "query_id long, vec_id long, score long")
     )
@@ -196,13 +196,15 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 20 best matches of every 20th embedding among all others.
 
     Embeddings that are null or hold a null or non-finite component take no
-    part, nor do those of another length than most.
+    part, nor do empty ones.  Embeddings of different lengths raise an error.
     """
     rows = read_table(spark, root, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").cast("array<double>").alias("embedding"))
     finite = rows.where("id is not null and embedding is not null").where(
         F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     )
-    lengths = finite.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    whole = finite.where(F.size("embedding") == (lengths.length if lengths else 0))
-    vectors = whole.select("id", F.transform("embedding", lambda x: F.floor(x * SCALE).cast("long")).alias("vector"))
+    finite = finite.where(F.size("embedding") > 0)
+    lengths = finite.agg(F.min(F.size("embedding")), F.max(F.size("embedding"))).first()
+    if lengths[0] != lengths[1]:
+        raise ValueError(f"embeddings have between {lengths[0]} and {lengths[1]} components")
+    vectors = finite.select("id", F.transform("embedding", lambda x: F.floor(x * SCALE).cast("long")).alias("vector"))
     return top_scores(vectors, vectors.where(F.col("id") % QUERY_STEP == 0))
