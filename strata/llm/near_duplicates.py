@@ -185,8 +185,11 @@ def _cluster_links(percent: int, width: int) -> Callable:
                 for _, hashes, bounds in shingle_sets(table.column("text").combine_chunks(), width)
                 for a, b in zip(bounds[:-1], bounds[1:], strict=True)
             ]
-            bounds = np.concatenate([[0], np.cumsum([len(x) for x in sets])])
-            if found := spanning_links(len(sets), exactly_similar(percent, np.concatenate(sets), bounds)):
+            # an id may come with another text that has no words
+            full = [i for i, own in enumerate(sets) if len(own)]
+            table, sets = table.take(full), [sets[i] for i in full]
+            bounds = np.concatenate([[0], np.cumsum([len(x) for x in sets])]).astype(np.int64)
+            if len(sets) > 1 and (found := spanning_links(len(sets), exactly_similar(percent, np.concatenate(sets), bounds))):
                 yield _links(table, found)
 
     return run
@@ -222,7 +225,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     set holds the distinct runs of ``width`` words.  Returns one row per input
     row: ``node`` (its id), ``n_shingles`` and ``component``, the smallest id
     its links reach, itself included.  Null, empty and blank texts have no
-    shingles and stay alone; a null id stays alone with a null component.  Other
+    shingles and stay alone; a null id stays alone with a null component.  Rows
+    that share an id count as one document, linked by any of their texts.  Other
     columns are ignored.
     """
     similarity = percent / 100
@@ -265,8 +269,12 @@ def near_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id."""
+    """One document of each near-duplicate group: the one with the smallest id.
+
+    Rows without an id and texts without words stay.  Rows that share an id are one
+    document and stay or go together.
+    """
     found = near_duplicate_groups(docs)
     dropped = found.where("node <> component").select(F.col("node").alias("dropped_id")).distinct()
     # as many as there are copies: never small enough to broadcast for sure
-    return docs.join(dropped.hint("merge"), docs["doc_id"] == F.col("dropped_id"), "left_anti")
+    return docs.join(dropped.hint("merge"), docs["doc_id"] == dropped["dropped_id"], "left_anti")
