@@ -192,8 +192,11 @@ def contamination_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that are not contaminated by the benchmark table."""
+    """Documents that are not contaminated by the benchmark table.
+
+    Rows are told apart by id and text.  Those without an id or words stay.
+    """
     found = benchmark_hits(docs, read_table(spark, root, "benchmark"))
     hit = found.where("contaminated").select(F.col("id").alias("hit_id"), F.col("print").alias("hit_print")).distinct()
-    same = (docs["doc_id"] == F.col("hit_id")) & (F.xxhash64(docs["text"]) == F.col("hit_print"))
+    same = (docs["doc_id"] == hit["hit_id"]) & (F.xxhash64(docs["text"]) == hit["hit_print"])
     return docs.join(hit.hint("merge"), same, "left_anti")
