@@ -30,7 +30,12 @@ OWN = 0.25  #: share of a page in short lines of its own that tells it from a co
 
 def _lines(text: Column) -> Column:
     """Lines of a text; blank ones are never boilerplate and left out."""
-    return F.filter(F.split(text, "\n"), lambda line: F.trim(line) != "")
+    return F.filter(F.split(text, "\n"), lambda line: ~_blank(line))
+
+
+def _blank(line: Column) -> Column:
+    """Whether a line holds nothing but white space, such as the carriage return of a Windows line end."""
+    return F.btrim(line, F.lit(" \t\r\x0b\x0c")) == ""
 
 
 def _widespread_lines(placed: DataFrame, sites: int) -> DataFrame:
@@ -121,13 +126,15 @@ def boilerplate_lines(docs: DataFrame, site_col: str = "source", text_col: str =
     )
 
 
-def without_boilerplate(docs: DataFrame, id_col: str = "doc_id", site_col: str = "source", text_col: str = "text", sites: int = SITES) -> DataFrame:
+def without_boilerplate(
+    docs: DataFrame, id_col: str = "doc_id", site_col: str = "source", text_col: str = "text", sites: int = SITES, counted_as: str | None = "removed_lines"
+) -> DataFrame:
     """``docs`` with boilerplate lines taken out of the text.
 
-    Adds ``removed_lines``, the number of lines taken out.  They go whatever
-    share of the document they make up; one that has no other lines becomes
-    empty.  Null and empty texts stay as they are.  Rows may repeat ids; an
-    added column must not exist already.
+    Adds ``counted_as`` (unless it is None), the number of lines taken out.  They
+    go whatever share of the document they make up; one that has no other lines
+    becomes empty.  Null and empty texts and blank lines stay as they are.  Rows
+    may repeat ids; an added column must not exist already.
     """
     spread = stored(boilerplate_lines(docs, site_col, text_col, sites), "boilerplate")
     held = (
@@ -137,15 +144,16 @@ def without_boilerplate(docs: DataFrame, id_col: str = "doc_id", site_col: str =
         .groupBy("held_id", "held_print")
         .agg(F.collect_set("line_hash").alias("held_lines"))
     )
-    same = docs[id_col].eqNullSafe(F.col("held_id")) & (F.xxhash64(docs[text_col]) == F.col("held_print"))
+    same = docs[id_col].eqNullSafe(held["held_id"]) & (F.xxhash64(docs[text_col]) == held["held_print"])
     lines = F.split(docs[text_col], "\n")
-    kept = F.filter(lines, lambda line: (F.trim(line) == "") | ~F.array_contains("held_lines", F.xxhash64(line)))
+    kept = F.filter(lines, lambda line: _blank(line) | ~F.array_contains(held["held_lines"], F.xxhash64(line)))
     # one row per document with such lines: never small enough to broadcast for sure
     joined = docs.join(held.hint("merge"), same, "left")
-    takes_out = F.col("held_lines").isNotNull()
+    takes_out = held["held_lines"].isNotNull()
+    removed = F.when(takes_out, F.size(lines) - F.size(kept)).otherwise(0).cast("long")
     return joined.select(
         *[F.when(takes_out, F.array_join(kept, "\n")).otherwise(docs[c]).alias(c) if c == text_col else docs[c] for c in docs.columns],
-        F.when(takes_out, F.size(lines) - F.size(kept)).otherwise(0).cast("long").alias("removed_lines"),
+        *([removed.alias(counted_as)] if counted_as else []),
     )
 
 
@@ -155,5 +163,8 @@ def boilerplate_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents without boilerplate lines, with ``n_chars`` of the texts left."""
-    return without_boilerplate(docs).drop("removed_lines").withColumn("n_chars", F.char_length("text").cast("long"))
+    """The documents without boilerplate lines, with ``n_chars`` of the texts left.
+
+    No document goes; all other columns, whatever their names, stay as they are.
+    """
+    return without_boilerplate(docs, counted_as=None).withColumn("n_chars", F.char_length("text").cast("long"))
