@@ -225,7 +225,7 @@ def best_documents(docs: DataFrame, items: DataFrame, k: int = TOP, id_col: str
     )
     answers = (
         held.unionByName(visits)
-        .repartition(blocks, "block")
+        .repartitionById(blocks, F.col("block"))
         .sortWithinPartitions("block", "asked", "id")
         .mapInArrow(_search(k, totals.docs, totals.words), f"item_id {item_type}, doc_id long, score long")
     )
