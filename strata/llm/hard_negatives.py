@@ -163,7 +163,7 @@ def _nearest(packed: DataFrame, blocks: int, queries: DataFrame, same_label: boo
     found = (
         packed.select("block", F.lit(False).alias("asked"), "id", "label", "vector", windows.alias("windows"))
         .unionByName(visits)
-        .repartition(blocks, "block")
+        .repartitionById(blocks, F.col("block"))
         .sortWithinPartitions("block", "asked", "id")
         .mapInArrow(_search(same_label, k), "anchor_id long, window long, row_id long, score long")
     )
@@ -195,8 +195,10 @@ def hard_negatives(
     wanted = max(1, -(-sizes.rows * (sizes.most or 1) // TREE_VALUES))
     # neighbours along the first coordinate share a tree; rows with equal vectors are spread by id
     spread = rows.select("id", "label", "vector").repartitionByRange(wanted, F.get("vector", F.lit(0)), "id")
-    packed = stored(spread.withColumn("block", F.spark_partition_id()), "hard_negatives")
-    blocks = (packed.agg(F.max("block")).first()[0] or 0) + 1
+    sorted_rows = stored(spread.withColumn("part", F.spark_partition_id()), "hard_negatives")
+    parts = (sorted_rows.agg(F.max("part")).first()[0] or 0) + 1
+    blocks = min(wanted, parts)
+    packed = sorted_rows.withColumn("block", F.floor(F.col("part") * blocks / parts).cast("int"))
 
     def window(low: Column, high: Column) -> Column:
         return F.struct(low.cast("long").alias("low"), high.cast("long").alias("high"))
