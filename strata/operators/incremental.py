@@ -123,6 +123,20 @@ def merge_latest(target: DataFrame, delta: DataFrame, keys: Sequence[str], order
 BUCKET = "key_bucket"
 
 
+# Rows that a bucket is meant to hold, and the buckets of small tables.
+BUCKET_ROWS = 1_000_000
+LEAST_BUCKETS = 16
+
+
+def buckets_for(landed: DataFrame) -> int:
+    """Buckets for a new table that is loaded from ``landed``.
+
+    The count of a stored table comes from its files' footers.  Many buckets keep
+    merges cheap: the fewer keys a bucket holds, the fewer buckets a delta touches.
+    """
+    return max(LEAST_BUCKETS, -(-landed.count() // BUCKET_ROWS))
+
+
 def bucket_of(keys: Sequence[str], buckets: int) -> Column:
     """The bucket of a row's key: a hash of the key columns modulo ``buckets``."""
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(int(buckets))).cast("int")
@@ -136,19 +150,22 @@ def _by_bucket(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
     each bucket is then written as one file instead of one per task.
     """
     b = df.withColumn(BUCKET, bucket_of(keys, buckets))
-    return b.repartition(int(buckets), BUCKET)
+    return b.repartitionById(int(buckets), F.col(BUCKET))
 
 
-def _keep_layout(spark: SparkSession, path: str, buckets: int) -> None:
-    """Record a table's bucket count beside it, or refuse a count other than the recorded one."""
+def _keep_layout(spark: SparkSession, path: str, buckets: int | None) -> int:
+    """A table's bucket count: recorded beside a new table, read for a stored one; another count is refused."""
     layout = path.rstrip("/") + "_layout"
     if not exists(spark, layout + "/_SUCCESS"):
+        if buckets is None:
+            raise ValueError(f"a new table at {path} needs a bucket count")
         if exists(spark, path):
             raise ValueError(f"the table at {path} has no recorded bucket count")
         spark.range(1).select(F.lit(int(buckets)).alias("buckets")).write.mode("overwrite").parquet(layout)
     recorded = spark.read.schema("buckets int").parquet(layout).first().buckets
-    if recorded != buckets:
+    if buckets not in (None, recorded):
         raise ValueError(f"the table at {path} has {recorded} key buckets, not {buckets}")
+    return recorded
 
 
 def _read_bucketed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -172,7 +189,7 @@ def merge_buckets(
     keys: Sequence[str],
     order: Sequence[str],
     *,
-    buckets: int,
+    buckets: int | None = None,
     delta_wins: bool = True,
 ) -> DataFrame:
     """Merge ``delta`` into the bucketed table at ``path``, rewriting only touched buckets.
@@ -189,6 +206,8 @@ def merge_buckets(
     the staging copy is deleted.  A copy that is still there was left by a merge
     that stopped during its swap: the next merge, whoever runs it, finishes that
     swap before it reads the table.  One merge at a time may write a table.
+
+    ``buckets`` is only needed for a table that doesn't exist yet.
     """
     spark = delta.sparkSession
     cols = delta.columns
@@ -203,7 +222,7 @@ def merge_buckets(
             .parquet(path)
         )
 
-    _keep_layout(spark, path, buckets)
+    buckets = _keep_layout(spark, path, buckets)
     # a staging copy without its commit marker was never finished; the table is as it was before
     if exists(spark, staging + "/_SUCCESS"):
         swap()

@@ -83,7 +83,7 @@ def _updated_totals(loaded: DataFrame, summary: DataFrame, changed: DataFrame) -
 
 
 def refresh_totals(
-    spark: SparkSession, payments_path: str, summary_path: str, landed: DataFrame, order: Sequence[str], buckets: int
+    spark: SparkSession, payments_path: str, summary_path: str, landed: DataFrame, order: Sequence[str]
 ) -> DataFrame:
     """Merge landed payments into the loaded ones, and bring the stored summary up to date.
 
@@ -101,8 +101,8 @@ def refresh_totals(
 
     def apply() -> None:
         noted = spark.read.schema(schema).parquet(pending)
-        merge_buckets(noted.filter("payment is not null").select("payment.*"), payments_path, [KEY], order, buckets=buckets)
-        merge_buckets(noted.filter("totals is not null").select("totals.*"), summary_path, GROUP, ["payments"], buckets=buckets)
+        merge_buckets(noted.filter("payment is not null").select("payment.*"), payments_path, [KEY], order)
+        merge_buckets(noted.filter("totals is not null").select("totals.*"), summary_path, GROUP, ["payments"])
 
     if exists(spark, pending + "/_SUCCESS"):
         apply()

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.incremental import (
+    buckets_for,
     delta_by_date,
     delta_by_id,
     delta_combined,
@@ -58,10 +59,6 @@ EXAMPLE_DELTA_CONDITION = "amount < 0 OR paid_at IS NULL"
 
 BATCH = "load_batch"
 
-# Hash buckets of a merged silver table; a merge rewrites only the buckets its
-# delta touches, so size this so one bucket is a comfortable task's worth.
-SILVER_BUCKETS = 16
-
 
 def append_batch(delta: DataFrame, path: str, batch: str) -> DataFrame:
     """Store ``delta`` as batch ``batch`` of the table at ``path``; return the whole table.
@@ -156,7 +153,6 @@ def upsert(
     order: list[str],
     loaded_before: dt.datetime,
     folder: str,
-    buckets: int = SILVER_BUCKETS,
 ) -> DataFrame:
     """Build the target from rows landed before the bound, then merge the later rows.
 
@@ -164,9 +160,9 @@ def upsert(
     rewrites only the buckets the later rows touch.
     """
     table = os.path.join(folder, "table")
-    write_bucketed(latest_per_key(landed_before(staged, "process_date", loaded_before), keys, order), table, keys, buckets)
+    write_bucketed(latest_per_key(landed_before(staged, "process_date", loaded_before), keys, order), table, keys, buckets_for(staged))
     delta = landed_from(staged, "process_date", loaded_before)
-    return merge_buckets(delta, table, keys, order, buckets=buckets)
+    return merge_buckets(delta, table, keys, order)
 
 
 def contract_upsert_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -201,8 +197,9 @@ def customer_payment_totals_refresh(spark: SparkSession, root: str, target: str
     staged = m.stg_payments(read_table(spark, root, "payments"))
     order = list(m.PAYMENT_VERSION)
     before = latest_per_key(landed_before(staged, "process_date", CORRECTIONS_LOADED_BEFORE), ["payment_id"], order)
-    store_totals(write_bucketed(before, payments, ["payment_id"], SILVER_BUCKETS), totals, SILVER_BUCKETS)
-    return refresh_totals(spark, payments, totals, landed_from(staged, "process_date", CORRECTIONS_LOADED_BEFORE), order, SILVER_BUCKETS)
+    buckets = buckets_for(staged)
+    store_totals(write_bucketed(before, payments, ["payment_id"], buckets), totals, buckets)
+    return refresh_totals(spark, payments, totals, landed_from(staged, "process_date", CORRECTIONS_LOADED_BEFORE), order)
 
 
 def payments_combined_delta_merge(
@@ -218,9 +215,9 @@ def payments_combined_delta_merge(
     order = list(m.PAYMENT_VERSION)
     base = latest_per_key(landed_before(staged, "process_date", PAYMENTS_LOADED_BEFORE), ["payment_id"], order)
     table = os.path.join(folder, "table")
-    stored = write_bucketed(base, table, ["payment_id"], SILVER_BUCKETS)
+    stored = write_bucketed(base, table, ["payment_id"], buckets_for(staged))
     delta = delta_combined(staged, stored, "payment_id", "due_date", since)
-    return merge_buckets(delta, table, ["payment_id"], order, buckets=SILVER_BUCKETS)
+    return merge_buckets(delta, table, ["payment_id"], order)
 
 
 # ---------------------------------------------------------------- reference SQL

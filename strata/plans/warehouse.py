@@ -16,7 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.incremental import audit_columns, merge_buckets, write_bucketed
+from ..operators.incremental import audit_columns, buckets_for, merge_buckets, write_bucketed
+from ..operators.parties import parties
 from ..operators.quality import Check, check_accepted_values, check_not_null, check_relationships, check_unique
 from ..operators.quality import failing_rows, quality_report
 from ..operators.versions import periods, with_value_on_day
@@ -30,9 +31,6 @@ from . import models as m
 EXAMPLE_RUN_ID = "run-20260701-0001"
 EXAMPLE_RUN_TS = dt.datetime(2026, 7, 1, 2, 0, 0)
 
-# Hash buckets of the incrementally loaded payments table.
-PAYMENT_BUCKETS = 16
-
 # Staging models stay views up to this many rows; above it they are stored.
 VIEW_ROW_LIMIT = 10_000_000
 
@@ -138,6 +136,14 @@ def dim_customer(spark: SparkSession, root: str, target: str | None = None) -> D
     return write_table(m.dim_customer(_t(spark, root, "customer_extracts")), target)
 
 
+def customer_parties(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The customer ids of each person or company, by the tax ids of all their versions, stored as a table."""
+    target = target or os.path.join(run_folder(spark, "customer_parties"), "customer_parties")
+    staged = m.stg_customers(_t(spark, root, "customer_extracts"))
+    found = parties(staged.select("customer_id"), staged.select(F.col("customer_id").alias("member"), F.col("tax_id").alias("identifier")))
+    return write_table(found.toDF("customer_id", "party_id", "customers"), target)
+
+
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
     """The calendar over the payment due dates."""
     return m.dim_date(spark, _t(spark, root, "payments"))
@@ -211,12 +217,13 @@ def incrementally_loaded_payments(spark: SparkSession, root: str, folder: str, s
     The second run merges the later rows into the key buckets they touch,
     the newer version winning, so the table equals a one-shot load.
     """
-    staged = m.stg_payments(_t(spark, root, "payments"))
+    landed = _t(spark, root, "payments")
+    staged = m.stg_payments(landed)
     table = os.path.join(folder, "current_payments")
     first = m.current_payments(staged.filter(F.col("process_date") < F.lit(split)))
-    write_bucketed(first, table, ["payment_id"], PAYMENT_BUCKETS)
+    write_bucketed(first, table, ["payment_id"], buckets_for(landed))
     later = staged.filter(F.col("process_date") >= F.lit(split))
-    return merge_buckets(later, table, ["payment_id"], list(m.PAYMENT_VERSION), buckets=PAYMENT_BUCKETS, delta_wins=False)
+    return merge_buckets(later, table, ["payment_id"], list(m.PAYMENT_VERSION), delta_wins=False)
 
 
 def payments_by_product_year(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -363,9 +370,9 @@ def materialization_of(layer: str, rows: int) -> str:
     return "incremental" if layer == "fact" else "table"
 
 
-# Key of each fact, and the hash buckets it is stored in for later incremental loads.
+# Key of each fact, by which it is stored in buckets for later incremental loads, and the landed table it is loaded from.
 FACT_KEYS = {"fact_payment": "payment_id", "fact_call": "call_id"}
-FACT_BUCKETS = 16
+FACT_SOURCES = {"fact_payment": "payments", "fact_call": "call_log_lines"}
 
 
 def _run_models(spark: SparkSession, root: str, target: str, load_fact: Callable) -> DataFrame:
@@ -409,8 +416,8 @@ def warehouse_run(spark: SparkSession, root: str, target: str | None = None) ->
     target = target or run_folder(spark, "warehouse_run")
 
     def load_fact(name: str, built: dict[str, DataFrame]) -> tuple[DataFrame, None, None]:
-        fact = _build(spark, root, name, built)
-        return write_bucketed(fact, os.path.join(target, name), [FACT_KEYS[name]], FACT_BUCKETS), None, None
+        fact, buckets = _build(spark, root, name, built), buckets_for(_t(spark, root, FACT_SOURCES[name]))
+        return write_bucketed(fact, os.path.join(target, name), [FACT_KEYS[name]], buckets), None, None
 
     return _run_models(spark, root, target, load_fact).drop("inserted", "updated")
 
@@ -460,7 +467,7 @@ def warehouse_rerun(spark: SparkSession, root: str, target: str, landed_from: dt
         changed = stored(compared.select(*fact.columns, F.col("_key").isNull().alias("_new")), "changed")
         inserted, updated = changed.agg(F.count_if("_new"), F.count_if(~F.col("_new"))).first()
         # a key has one changed row, so any column orders them
-        merged = merge_buckets(changed.drop("_new"), path, [key], [key], buckets=FACT_BUCKETS)
+        merged = merge_buckets(changed.drop("_new"), path, [key], [key])
         return merged, inserted, updated
 
     return _run_models(spark, root, target, load_fact)
@@ -658,6 +665,13 @@ select contract_id, status_enum, updated_at valid_from,
 from s where n = 1 or status_enum is distinct from before
 """
 
+CUSTOMER_PARTIES_SQL = f"""
+with recursive t as (select distinct customer_id, tax_id from ({STAGE_CUSTOMERS_SQL})),
+  links as (select distinct a.customer_id a, b.customer_id b from t a join t b using (tax_id)),
+  reached(customer_id, other) as (select customer_id, customer_id from t union select r.customer_id, l.b from reached r join links l on r.other = l.a)
+select customer_id, min(other) party_id, count(*) customers from reached group by customer_id
+"""
+
 FACT_PAYMENT_STATUS_AT_DUE_SQL = f"""
 with f as (select *, strptime(cast(due_date_key as varchar), '%Y%m%d') + interval 1 day - interval 1 microsecond day_end from ({FACT_PAYMENT_SQL}))
 select payment_id, contract_key, due_date_key, paid_at, amount, currency, status_enum, valid_from status_since

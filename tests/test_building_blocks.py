@@ -68,3 +68,14 @@ def test_latest_version_ignores_session_time_zone_gaps(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == [(1, dt.datetime(2025, 3, 30, 3, 30), "after")]
+
+
+def test_parties_follow_long_chains(spark):
+    from strata.operators.parties import parties
+
+    # a chain of 40 ids, an identifier that 30 ids share, and an id with no identifier
+    chain = [(i, f"c{j}") for i in range(40) for j in (i, i + 1)]
+    hub = [(100 + i, "hub") for i in range(30)] + [(100, "hub")]
+    links = spark.createDataFrame([*chain, *hub, (200, None), (None, "c0")], "member long, identifier string")
+    found = {r.member: (r.party, r.members) for r in parties(links.select("member"), links).collect()}
+    assert found == {i: (0, 40) for i in range(40)} | {100 + i: (100, 30) for i in range(30)} | {200: (200, 1)}

@@ -64,7 +64,7 @@ def test_bucket_merge_twice_and_after_interrupted_swap(spark, sf, scratch):
     delta = staged.filter(staged.process_date >= ld.CONTRACTS_LOADED_BEFORE)
     table = scratch + "/table"
     def merge():
-        return rows_of_spark(merge_buckets(delta, table, ["contract_id"], list(m.CONTRACT_VERSION), buckets=ld.SILVER_BUCKETS))
+        return rows_of_spark(merge_buckets(delta, table, ["contract_id"], list(m.CONTRACT_VERSION)))
 
     assert merge() == merged
     # A merge stopped during its swap leaves its staging copy and a table without some buckets; the next one mends it.

@@ -26,7 +26,7 @@ def _landing(spark, draw, day, ids):
 
 
 def _refresh(spark, folder, landed):
-    return su.refresh_totals(spark, folder + "/payments", folder + "/totals", landed, ["process_date"], 4)
+    return su.refresh_totals(spark, folder + "/payments", folder + "/totals", landed, ["process_date"])
 
 
 def _totals(df):

@@ -27,6 +27,7 @@ CASES = [
     (w.late_landings, w.LATE_LANDINGS_SQL),
     (w.contract_status_history, w.CONTRACT_STATUS_HISTORY_SQL),
     (w.fact_contract_balance, w.FACT_CONTRACT_BALANCE_SQL),
+    (w.customer_parties, w.CUSTOMER_PARTIES_SQL),
     (w.fact_payment_status_at_due, w.FACT_PAYMENT_STATUS_AT_DUE_SQL),
     (migration.vehicle_fees, migration.VEHICLE_FEES_SQL),
 ]
