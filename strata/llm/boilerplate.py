@@ -109,8 +109,8 @@ def boilerplate_lines(docs: DataFrame, site_col: str = "source", text_col: str =
     widespread = stored(_widespread_lines(placed, sites), "boilerplate")
     held = stored(placed.join(widespread, "line_hash").distinct(), "boilerplate")
     on_sites = held.select("print", "site").distinct().groupBy("print").agg(F.count("*").alias("on_sites"))
-    # one page of each text, so that exact copies are compared once
-    texts = pages.join(on_sites.select("print"), "print", "left_semi").groupBy("print").agg(F.first("text").alias("text"))
+    # one page of each text, before the join: exact copies are compared once and never meet in one task
+    texts = pages.groupBy("print").agg(F.first("text").alias("text")).join(on_sites.select("print"), "print", "left_semi")
     weights = stored(
         _group_sizes(texts).join(on_sites, "print").select("print", (1 / (F.col("copies") * F.col("on_sites"))).alias("weight")), "boilerplate"
     )
