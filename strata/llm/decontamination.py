@@ -156,10 +156,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     before = Window.partitionBy(*key).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     fresh = F.greatest(F.lit(0), F.col("end") - F.greatest("start", F.coalesce(F.max("end").over(before), F.lit(0))))
     covered = matches.select(*key, fresh.alias("fresh")).groupBy(*key).agg(F.sum("fresh").alias("n_hit"))
-    owners = parts.select("window", "item_id").distinct()
+    # both sides are stored tables, so that a very common window can be split
+    owners = stored(parts.select("window", "item_id").distinct(), "decontamination")
     hit_items = (
         matches.select(*key, "window")
-        .distinct()
         .join(owners, "window")
         .groupBy(*key)
         .agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
