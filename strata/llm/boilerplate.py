@@ -25,7 +25,7 @@ ERROR = 0.1  #: relative standard deviation of the sketches
 DOUBT = 5 * ERROR  #: relative distance from the threshold at which sketches decide
 RUN = 3  #: words in a run
 RUNS = 8  #: runs compared per line, those of the smallest hashes
-OWN = 0.25  #: share of a page in short lines of its own that tells it from a copy; one line of ``RUNS`` runs does too
+OWN = 0.05  #: share of a page in short lines of its own that tells it from a copy (a changed date is less); one line of ``RUNS`` runs does too
 
 
 def _lines(text: Column) -> Column:
