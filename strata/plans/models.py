@@ -341,3 +341,82 @@ def overdue_by_contract(fact: DataFrame, as_of: dt.date) -> DataFrame:
         F.sum(F.col("amount").cast("decimal(24,2)")).cast("decimal(24,2)").alias("overdue_amount"),
         F.min("due_date_key").alias("oldest_due_date_key"),
     )
+
+
+NEVER = dt.datetime(9999, 12, 31)
+
+
+def overdue_at_calls(calls: DataFrame, payments: DataFrame) -> DataFrame:
+    """What each call's customer owed when it started, and paid in the seven days after.
+
+    ``calls`` and ``payments`` are the stored facts.  A payment is overdue from
+    the day after its due date until it is paid, so the payments overdue at a
+    call are the periods begun by then less those ended.  Both facts become
+    moments on one time line per customer, and running totals replace a join of
+    every call with every payment.  Totals are carried from day to day, so that a
+    customer with a large share of all rows is spread over a task per day.
+    Calls of unknown customers (-1) are left out.
+    """
+    tick, week = F.expr("interval 1 microsecond"), F.expr("interval 7 days")
+    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
+    key = F.col("due_date_key")
+    due_date = F.make_date(F.floor(key / 10000).cast("int"), (F.floor(key / 100) % 100).cast("int"), (key % 100).cast("int"))
+    periods = (
+        payments.filter("customer_key <> -1")
+        .select("customer_key", "due_date_key", F.date_add(due_date, 1).cast("timestamp_ntz").alias("since"), F.coalesce("paid_at", F.lit(NEVER).cast("timestamp_ntz")).alias("until"))
+        .filter("since <= until")
+    )
+    # still open a week later: the same period, ending seven days earlier
+    lasting = F.when(F.col("until") - week >= F.col("since"), one).otherwise(zero)
+    moves = F.array(
+        F.struct(F.col("since").alias("at"), one.alias("overdue"), lasting.alias("lasting")),
+        F.struct((F.col("until") + tick).alias("at"), (-one).alias("overdue"), zero.alias("lasting")),
+        F.struct((F.col("until") - week + tick).alias("at"), zero.alias("overdue"), (-lasting).alias("lasting")),
+    )
+    # a due date is the oldest one open from when all earlier ones are paid until its own last payment
+    earlier = Window.partitionBy("customer_key").orderBy("since").rowsBetween(Window.unboundedPreceding, -1)
+    oldest = (
+        periods.groupBy("customer_key", "due_date_key", "since")
+        .agg(F.max("until").alias("until"))
+        .withColumn("cleared", F.max("until").over(earlier))
+        .filter("cleared is null or until > cleared")
+        .select("customer_key", F.greatest("since", F.col("cleared") + tick).alias("at"), zero.alias("overdue"), zero.alias("lasting"), F.col("due_date_key").alias("oldest"))
+    )
+    totals = [F.sum("overdue").alias("overdue"), F.sum("lasting").alias("lasting"), F.max("oldest").alias("oldest")]
+    moments = (
+        periods.select("customer_key", F.inline(moves))
+        .withColumn("oldest", F.lit(None).cast("int"))
+        .unionByName(oldest)
+        .groupBy("customer_key", "at")
+        .agg(*totals)
+        .withColumn("call", F.lit(None).cast("struct<call_id: bigint, direction: string>"))
+    )
+    asked = calls.filter("customer_key <> -1").select(
+        "customer_key", F.col("started_at").alias("at"), zero.alias("overdue"), zero.alias("lasting"), F.lit(None).cast("int").alias("oldest"),
+        F.struct("call_id", "direction").alias("call"),
+    )
+    line = moments.unionByName(asked).withColumn("day", F.to_date("at"))
+    before = Window.partitionBy("customer_key").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        line.groupBy("customer_key", "day")
+        .agg(*totals, F.count("call").alias("calls"))
+        .select("customer_key", "day", "calls", *[f(c).over(before).alias(c) for f, c in ((F.sum, "overdue"), (F.sum, "lasting"), (F.max, "oldest"))])
+        .filter("calls > 0")
+        .select("customer_key", "day", F.col("day").cast("timestamp_ntz").alias("at"), "overdue", "lasting", "oldest", F.lit(None).cast(moments.schema["call"].dataType).alias("call"))
+    )
+    so_far = Window.partitionBy("customer_key", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    overdue, open_later = F.sum("overdue").over(so_far), F.sum("lasting").over(so_far)
+    return (
+        line.unionByName(carried)
+        .select("customer_key", "at", "call", overdue.alias("overdue"), (overdue - open_later).alias("paid"), F.max("oldest").over(so_far).alias("oldest"))
+        .filter("call is not null")
+        .select(
+            "call.call_id",
+            "customer_key",
+            F.col("at").alias("started_at"),
+            "call.direction",
+            "overdue",
+            F.when(F.col("overdue") > 0, F.col("oldest")).alias("oldest_due_date_key"),
+            F.col("paid").alias("paid_within_7_days"),
+        )
+    )

@@ -202,6 +202,18 @@ def fact_call(spark: SparkSession, root: str) -> DataFrame:
     return m.fact_call(_t(spark, root, "call_log_lines"), _t(spark, root, "customer_extracts"))
 
 
+def call_overdue_payments(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Each known customer's calls with the payments then overdue, stored beside the two facts that they come from.
+
+    Shows whether calls bring money in: how much was owed, since when, and how
+    many of those payments came within a week.
+    """
+    target = target or run_folder(spark, "call_overdue_payments")
+    payments = fact_payment(spark, root, os.path.join(target, "fact_payment"))
+    calls = write_table(fact_call(spark, root), os.path.join(target, "fact_call"))
+    return write_table(m.overdue_at_calls(calls, payments), os.path.join(target, "call_overdue_payments"))
+
+
 def calls_by_queue_day(spark: SparkSession, root: str) -> DataFrame:
     """Telephony traffic per day and queue."""
     return m.calls_by_queue_day(fact_call(spark, root))
@@ -678,6 +690,16 @@ select payment_id, contract_key, due_date_key, paid_at, amount, currency, status
 from f asof left join ({CONTRACT_STATUS_HISTORY_SQL}) h on f.contract_key = h.contract_id and f.day_end >= h.valid_from
 """
 
+# Over the two stored facts, not the landed tables.
+CALL_OVERDUE_PAYMENTS_SQL = """
+with p as (select *, strptime(cast(due_date_key as varchar), '%Y%m%d') due from fact_payment)
+select call_id, c.customer_key, started_at, direction, count(due_date_key) overdue, min(due_date_key) oldest_due_date_key,
+  count(*) filter (where paid_at < started_at + interval 7 days) paid_within_7_days
+from fact_call c left join p on p.customer_key = c.customer_key and due < date_trunc('day', started_at)
+  and (paid_at is null or paid_at >= started_at)
+where c.customer_key <> -1 group by all
+"""
+
 FACT_CONTRACT_BALANCE_SQL = f"""
 with f as (select contract_key, currency, coalesce(amount, 0) amount, last_day(cast(paid_at as date)) paid,
              last_day(strptime(cast(due_date_key as varchar), '%Y%m%d')) due from ({FACT_PAYMENT_SQL})),
