@@ -64,7 +64,11 @@ def _steps(spark: SparkSession, root: str) -> DataFrame:
     return stored(c.parse_steps(_files(spark, root)), "steps")
 
 
-def _stored_steps(spark: SparkSession, root: str, folder: str) -> tuple[DataFrame, DataFrame]:
+#: The steps of every file and of the kept files, stored.
+Steps = tuple[DataFrame, DataFrame]
+
+
+def _stored_steps(spark: SparkSession, root: str, folder: str) -> Steps:
     """(steps of every file, steps of the kept files), parsed once and stored.
 
     Jobs that read the steps several times parse the XML a single time; the
@@ -237,14 +241,15 @@ def _graph_report(
     return report, edges, cycles
 
 
-def corpus_dependency_graph(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+def corpus_dependency_graph(spark: SparkSession, root: str, target: str | None = None, parsed: Steps | None = None) -> DataFrame:
     """Dependency stage: store the edge and node tables and the halted projects.
 
     A project with a cycle is recorded as halted: its models cannot be
-    ordered until an edge of the cycle is broken.
+    ordered until an edge of the cycle is broken.  ``parsed`` saves parsing the
+    files again, here and in the stages below.
     """
     target = target or run_folder(spark, "corpus_dependency_graph")
-    report, edges, cycles = _graph_report(spark, root)
+    report, edges, cycles = _graph_report(spark, root, parsed[1] if parsed else None)
     write_table(edges, os.path.join(target, "edges"))
     nodes = write_table(report, os.path.join(target, "nodes"))
     halted = cycles.select("project").distinct().withColumn("status", F.lit("halted: dependency cycle"))
@@ -255,12 +260,12 @@ def corpus_dependency_graph(spark: SparkSession, root: str, target: str | None =
 # ---------------------------------------------------------------- analyze and validate
 
 
-def corpus_analysis_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+def corpus_analysis_job(spark: SparkSession, root: str, target: str | None = None, parsed: Steps | None = None) -> DataFrame:
     """Analyze stage: one summary row per kept model, stored as a table."""
     target = target or run_folder(spark, "corpus_analysis_job")
     reg = _registry(spark, root)
     kept = _kept_files(spark, root)
-    all_steps, steps = _stored_steps(spark, root, target)
+    all_steps, steps = parsed or _stored_steps(spark, root, target)
     usage = c.variable_usage(steps)
     resolved = c.variable_resolve(c.variable_usage(all_steps), reg)
     calls = c.function_calls(steps)
@@ -305,12 +310,17 @@ def corpus_analysis_job(spark: SparkSession, root: str, target: str | None = Non
     return write_table(out, os.path.join(target, "analyzed_models"))
 
 
-def migration_readiness(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Validate stage: per project and entity, what blocks migration, stored as a report."""
+def migration_readiness(
+    spark: SparkSession, root: str, target: str | None = None, parsed: Steps | None = None, nodes: DataFrame | None = None
+) -> DataFrame:
+    """Validate stage: per project and entity, what blocks migration, stored as a report.
+
+    ``nodes`` is the dependency stage's result, where it is stored already.
+    """
     target = target or run_folder(spark, "migration_readiness")
     reg = _registry(spark, root)
     kept = _kept_files(spark, root)
-    all_steps, steps = _stored_steps(spark, root, target)
+    all_steps, steps = parsed or _stored_steps(spark, root, target)
     files = kept.select(*c.FILE_KEY).distinct()
     broken = steps.filter(F.col("error").isin("malformed", "no steps")).select(*c.FILE_KEY).distinct()
     resolved = c.variable_resolve(c.variable_usage(all_steps), reg)
@@ -324,8 +334,9 @@ def migration_readiness(spark: SparkSession, root: str, target: str | None = Non
         read_table(spark, root, "source_catalog"),
     )
     problems_by_entity = problems.join(files, ["project", "file_name"])
-    report, _, _ = _graph_report(spark, root, steps)
-    cyclic = files.join(report.filter("in_cycle").select("project", "file_name"), ["project", "file_name"], "left_semi")
+    if nodes is None:
+        nodes = _graph_report(spark, root, steps)[0]
+    cyclic = files.join(nodes.filter("in_cycle").select("project", "file_name"), ["project", "file_name"], "left_semi")
     pe = ["project", "entity"]
     counts = [
         files.groupBy(*pe).agg(F.count_distinct("file_name").alias("files")),
@@ -356,20 +367,23 @@ def model_generation_job(
     target: str | None = None,
     overrides: dict[str, str] = MATERIALIZATION_OVERRIDES,
     built_at: dt.datetime = MODELS_BUILT_AT,
+    parsed: Steps | None = None,
+    nodes: DataFrame | None = None,
 ) -> DataFrame:
     """Generate stage: which models to create and how to materialize each, stored as a report.
 
     Shared models that exist already (their file is older than ``built_at``)
     are reused.  Models on a cycle, below a missing source or without a
-    materialization are named as such and not created.
+    materialization are named as such and not created.  ``nodes`` is the
+    dependency stage's result, where it is stored already.
     """
     target = target or run_folder(spark, "model_generation_job")
     kept = _kept_files(spark, root)
-    all_steps, steps = _stored_steps(spark, root, target)
+    all_steps, steps = parsed or _stored_steps(spark, root, target)
     key = ["project", "file_name"]
-    models, edges, _ = _models_and_edges(spark, root, steps)
-    edges = g._cut(edges)
-    levels = g.levels(models, edges, g.cycle_edges(edges))
+    if nodes is None:
+        nodes = _graph_report(spark, root, steps)[0]
+    levels = nodes.select(*key, "level")
     refs = c.table_refs(all_steps, _registry(spark, root))
     advice = c.materialization_advice(c.model_naming(_files(spark, root)), refs, read_table(spark, root, "source_catalog"))
     planned = rewrite.planned_materialization(levels.join(advice, key), kept, overrides)
@@ -392,13 +406,53 @@ def model_generation_job(
     return write_table(report, os.path.join(target, "generation_report"))
 
 
-def sql_translation_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+def sql_translation_job(spark: SparkSession, root: str, target: str | None = None, parsed: Steps | None = None) -> DataFrame:
     """Translate stage: the kept files' SQL with physical names, values and label joins, stored."""
     target = target or run_folder(spark, "sql_translation_job")
-    steps = corpus_parse_job(spark, root, os.path.join(target, "parsed"))
+    steps = parsed[1] if parsed else corpus_parse_job(spark, root, os.path.join(target, "parsed"))
     return write_table(rewrite.translate_sql(steps, _registry(spark, root)), os.path.join(target, "translated_sql"))
 
 
+# What a migration run's stages leave open, in the order that they run.
+OPEN_ROWS = {
+    "parse": "error is not null",
+    "analyze": "unknown_variables > 0 or unknown_functions > 0 or needs_review",
+    "dependencies": "in_cycle",
+    "translate": "open_variables is not null",
+    "generate": "action in ('cyclic', 'blocked', 'undecided')",
+    "validate": "not ready",
+}
+
+
+def migration_run(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """All stages over every uploaded file; reports how many rows each stage gives and leaves open.
+
+    Each stage stores its tables in a folder of its name below ``target``, and
+    later stages read them: files are parsed, and models put in order, once.
+    A stage that fails ends the run; running again replaces all tables.
+    """
+    target = target or run_folder(spark, "migration_run")
+
+    def folder(stage: str) -> str:
+        return os.path.join(target, stage)
+
+    steps = corpus_parse_job(spark, root, folder("parse"))
+    # excluded files aren't migrated, but the tables they write still count as internal ones
+    excluded = _files(spark, root).join(_kept_files(spark, root).select(*c.FILE_KEY), list(c.FILE_KEY), "left_anti")
+    parsed = steps.unionByName(write_table(c.parse_steps(excluded), folder("excluded_steps"))), steps
+    results = {"parse": steps, "analyze": corpus_analysis_job(spark, root, folder("analyze"), parsed)}
+    nodes = results["dependencies"] = corpus_dependency_graph(spark, root, folder("dependencies"), parsed)
+    results["translate"] = sql_translation_job(spark, root, folder("translate"), parsed)
+    results["generate"] = model_generation_job(spark, root, folder("generate"), parsed=parsed, nodes=nodes)
+    results["validate"] = migration_readiness(spark, root, folder("validate"), parsed, nodes)
+    report = None
+    for number, (stage, is_open) in enumerate(OPEN_ROWS.items(), 1):
+        row = results[stage].agg(F.count(F.lit(1)).alias("result_rows"), F.count_if(F.expr(is_open)).alias("open_rows"))
+        row = row.select(F.lit(number).alias("stage_no"), F.lit(stage).alias("stage"), "result_rows", "open_rows")
+        report = row if report is None else report.unionByName(row)
+    return write_table(report.coalesce(1), folder("report"))
+
+
 def missing_columns(spark: SparkSession, root: str) -> DataFrame:
     """Columns that the ETL SQL reads but the declared source tables don't have."""
     steps = c.parse_steps(_files(spark, root))

@@ -373,3 +373,23 @@ def analysis(st, registry, catalog, kept_keys):
         name, layer = names[(p, f)]
         out.add((p, f, name, layer, v, len(uv[(p, f)]), len(uf[(p, f)]), len(tr[(p, f)]), j, r, advice_of.get((p, f))))
     return out
+
+
+def generation(st, registry, catalog, kept_keys, files, overrides, built_at):
+    models, edges = lineage(st, registry, kept_keys)
+    level = {(p, f): l for p, f, l in levels(models, edges)}
+    entities = defaultdict(list)
+    for p, e, f in kept_keys:
+        entities[(p, f)].append(e)
+    older = {(r.project, r.entity, r.file_name) for r in files.itertuples(index=False) if r.modified_at < built_at}
+    reusable = {(p, name) for p, _, _, name, _ in naming(older)} & {(p, name) for p, name, *_ in shared(kept_keys)}
+    blocked = {(p, f) for p, f, _ in impact(st, registry, catalog, kept_keys)}
+    out = set()
+    for p, f, name, layer, _, how in advice(st, registry, catalog, {s[:3] for s in st}):
+        if (p, f) not in level:
+            continue
+        chosen = [overrides[e] for e in sorted(entities[(p, f)]) if e in overrides]
+        how = chosen[0] if chosen else how
+        states = (((p, name) in reusable, "reuse"), (level[(p, f)] is None, "cyclic"), ((p, f) in blocked, "blocked"), (how == "undecided", "undecided"))
+        out.add((p, f, name, layer, level[(p, f)], how, bool(chosen), next((a for holds, a in states if holds), "create")))
+    return out

@@ -112,6 +112,38 @@ def test_analysis_summary(spark, corpus, more):
     assert set(rows(mg.corpus_analysis_job(spark, root))) == ref.analysis(st, registry, catalog, kept)
 
 
+def test_whole_run_stores_and_reports_every_stage(spark, corpus, more, scratch):
+    root, st, registry, kept = corpus
+    catalog, _ = more
+    files = pd.read_parquet(os.path.join(root, "etl_files.parquet"))
+
+    def table(path):
+        return rows(spark.read.parquet(f"{scratch}/{path}"))
+
+    mg.migration_run(spark, root, target=scratch)
+    report = {r.stage: (r.stage_no, r.result_rows, r.open_rows) for r in mg.migration_run(spark, root, target=scratch).collect()}
+    steps = [s for s in st if s[:3] in kept]
+    analyzed = ref.analysis(st, registry, catalog, kept)
+    nodes = ref.graph_report(st, registry, kept)
+    generated = ref.generation(st, registry, catalog, kept, files, mg.MATERIALIZATION_OVERRIDES, mg.MODELS_BUILT_AT)
+    ready = ref.readiness(st, registry, catalog, kept)
+    translated = mg.sql_translation_job(spark, root).collect()
+    assert table("parse/etl_steps") == sorted(steps, key=repr)
+    assert table("analyze/analyzed_models") == sorted(analyzed, key=repr)
+    assert table("dependencies/nodes") == sorted(nodes, key=repr)
+    assert table("translate/translated_sql") == sorted(map(tuple, translated), key=repr)
+    assert table("generate/generation_report") == sorted(generated, key=repr)
+    assert table("validate/validation_report") == sorted(ready, key=repr)
+    assert report == {
+        "parse": (1, len(steps), sum(s[-1] is not None for s in steps)),
+        "analyze": (2, len(analyzed), sum(a[5] > 0 or a[6] > 0 or bool(a[9]) for a in analyzed)),
+        "dependencies": (3, len(nodes), sum(n[3] for n in nodes)),
+        "translate": (4, len(translated), sum(r.open_variables is not None for r in translated)),
+        "generate": (5, len(generated), sum(x[-1] in ("cyclic", "blocked", "undecided") for x in generated)),
+        "validate": (6, len(ready), sum(not r[-1] for r in ready)),
+    }
+
+
 @pytest.mark.parametrize("job,sql", [
     (mg.exclude_files, mg.EXCLUDE_FILES_SQL),
     (mg.model_naming, mg.MODEL_NAMING_SQL),
