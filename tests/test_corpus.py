@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pandas as pd
 import pytest
@@ -173,3 +174,16 @@ def test_steps_at_any_depth_and_whole_documents_only(spark):
         "flat": [(1, *full), (2, *full)], "nested": [(1, *full), (2, "", None, None), (3, *full)], "root": [(1, *full)], "declared": [(1, *full)],
         "text after": ["malformed"], "second root": ["malformed"], "cut": ["malformed"], "null": ["malformed"], "empty": ["malformed"], "none": ["no steps"],
     }
+
+
+def test_similar_pairs_are_settled_where_they_meet(spark):
+    """Dissimilar files that share a token are dropped in the join and never shuffled."""
+    draw = random.Random(3)
+    files = {(f"p{n % 3}", f"f{n}"): {f"t{int(draw.random() ** 2 * 14)}" for _ in range(draw.randint(1, 12))} for n in range(150)}
+    tokens = spark.createDataFrame([(*file, token) for file, held in files.items() for token in held], "project string, file_name string, token string")
+    for threshold in (0.4, 0.7, 1.0):
+        found = c.similar_pairs(tokens, threshold)
+        want = {(*a, *b, len(x & y) / len(x | y)) for a, x in files.items() for b, y in files.items() if a < b and len(x & y) / len(x | y) >= threshold}
+        assert sorted(map(tuple, found.collect())) == sorted(want)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan[: plan.index("Join")]
