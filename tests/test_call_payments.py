@@ -36,3 +36,13 @@ def test_payments_on_the_same_moments_as_calls(spark, scratch):
         rows.coalesce(1).write.parquet(f"{scratch}/{name}.parquet")
     assert_same_rows(m.overdue_at_calls(facts["fact_call"], facts["fact_payment"]), connect(scratch), w.CALL_OVERDUE_PAYMENTS_SQL)
     assert m.overdue_at_calls(facts["fact_call"], facts["fact_payment"].limit(0)).filter("overdue = 0 and oldest_due_date_key is null").count() > 0
+
+
+def test_more_facts_take_more_tasks(spark, monkeypatch):
+    """So that no task's memory grows with the facts, whatever the session's number of shuffle partitions."""
+    monkeypatch.setattr(m, "FACTS_PER_TASK", 10)
+    payments = spark.range(300).selectExpr("id % 50 as customer_key", "20250101 as due_date_key", "cast(null as timestamp_ntz) as paid_at")
+    calls = spark.range(100).selectExpr("id as call_id", "id % 50 as customer_key", "timestamp_ntz'2025-02-01 09:00:00' as started_at", "'IN' as direction")
+    found = m.overdue_at_calls(calls, payments)
+    assert found.rdd.getNumPartitions() == 40
+    assert {(r.overdue, r.oldest_due_date_key, r.paid_within_7_days) for r in found.collect()} == {(6, 20250101, 0)}
