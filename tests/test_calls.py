@@ -9,8 +9,9 @@ import re
 import pandas as pd
 
 from strata.plans import warehouse as w
-from strata.sources.bronze import parse_call_lines
+from strata.sources.bronze import accepted_calls, parse_call_lines
 from strata.sources.sinks import write_table
+from strata.sources.tables import read_table
 
 from .sql_compare import rows_of_spark
 
@@ -133,3 +134,9 @@ def test_landing_without_lines(spark, scratch):
     spark.createDataFrame([], "file_name string, line_no int, line string").write.parquet(scratch + "/call_log_lines.parquet")
     assert w.land_call_logs(spark, scratch, scratch + "/bronze").count() == 0
     assert w.call_rejects(spark, scratch + "/bronze").count() == 0
+
+
+def test_each_line_is_split_once(spark, tiny):
+    """Filters on the outcome must not repeat the splitting, which takes most of the time."""
+    calls = accepted_calls(parse_call_lines(read_table(spark, tiny, "call_log_lines"))).filter("customer_ref = 42")
+    assert calls._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
